@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import reports
+from .plans import analytics, helper_rules, quality, reports
 from .plans.curated import utc_now, write_curated
 from .plans.model import StudyModel
 from .schemas import TERM_FIELDS
 from .session import shared_dir
-from .sources.staging import read_staging
+from .sources.staging import CODE_DOMAINS_TABLE, read_staging, read_table
 from .sources.warehouse import Warehouse
 
 
@@ -136,3 +136,145 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten rows of each of the five reports, in each report's order."""
     return reports.report_preview(staging_model(spark, folder))
 
+
+
+# ---------------------------------------------------------------- helper rules
+
+
+def squish_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.squish_columns(read_staging(spark, folder))
+
+
+def scrub_placeholders(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.scrub_placeholders(read_staging(spark, folder))
+
+
+def standardize_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.standardize_categories(read_staging(spark, folder))
+
+
+def parse_partial_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.parse_partial_dates(read_staging(spark, folder))
+
+
+def split_term_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.split_term_lists(read_staging(spark, folder))
+
+
+def normalized_key(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.normalized_key(read_staging(spark, folder))
+
+
+def build_studies_helper_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.build_studies_helper_rules(read_staging(spark, folder), created_at=utc_now())
+
+
+def rule_set_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return helper_rules.rule_set_differences(read_staging(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def completion_by_org_class(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.completion_by_org_class(staging_model(spark, folder))
+
+
+def top_interventions_per_condition(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_interventions_per_condition(staging_model(spark, folder))
+
+
+def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.condition_cooccurrence(staging_model(spark, folder))
+
+
+def sponsor_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sponsor_leaderboard(staging_model(spark, folder))
+
+
+def activity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.activity_cube(staging_model(spark, folder))
+
+
+def studies_by_single_phase(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.studies_by_single_phase(staging_model(spark, folder))
+
+
+def age_group_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.age_group_distribution(staging_model(spark, folder))
+
+
+def top_outcome_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_outcome_measures(staging_model(spark, folder))
+
+
+def condition_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.condition_trends(staging_model(spark, folder))
+
+
+def rolling_starts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_starts_by_month(staging_model(spark, folder))
+
+
+def organization_yearly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.organization_yearly_activity(staging_model(spark, folder))
+
+
+def start_precision_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.start_precision_profile(staging_model(spark, folder))
+
+
+def condition_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.condition_name_variants(staging_model(spark, folder))
+
+
+def organization_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.organization_name_variants(staging_model(spark, folder))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def validate_and_quarantine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the quarantine table and the rows that passed; return the quarantine rows."""
+    violations, passed = quality.validate_and_quarantine(
+        read_staging(spark, folder), read_table(spark, folder, CODE_DOMAINS_TABLE)
+    )
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    out = wh.write(violations, run, "quarantine")
+    wh.write(passed, run, "staging_validated")
+    wh.commit(run, ["quarantine", "staging_validated"])
+    return out
+
+
+def rejected_rows_audit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    out = wh.write(quality.rejected_rows_audit(read_staging(spark, folder)), run, "rejected_rows")
+    wh.commit(run, ["rejected_rows"])
+    return out
+
+
+def load_reconciliation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    out = wh.write(quality.load_reconciliation(read_staging(spark, folder)), run, "load_metrics")
+    wh.commit(run, ["load_metrics"])
+    return out
+
+
+def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_quality_profile(read_staging(spark, folder))
+
+
+def date_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_consistency_check(read_staging(spark, folder))
+
+
+def duplicate_rate_by_sponsor(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rate_by_sponsor(read_staging(spark, folder))
+
+
+def study_delivery_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.study_delivery_history(read_staging(spark, folder))

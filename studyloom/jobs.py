@@ -7,14 +7,16 @@ when it is not given they use ``<spark.checkpoint.dir>/studyloom-warehouse``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, helper_rules, quality, reports
+from .plans import analytics, changes, helper_rules, quality, reports
 from .plans.curated import utc_now, write_curated
 from .plans.model import StudyModel
 from .schemas import TERM_FIELDS
 from .session import shared_dir
-from .sources.staging import CODE_DOMAINS_TABLE, read_staging, read_table
+from .sources.staging import CHANGES_TABLE, CODE_DOMAINS_TABLE, read_staging, read_table
 from .sources.warehouse import Warehouse
 
 
@@ -278,3 +280,80 @@ def duplicate_rate_by_sponsor(spark: SparkSession, folder: str) -> DataFrame:
 
 def study_delivery_history(spark: SparkSession, folder: str) -> DataFrame:
     return quality.study_delivery_history(read_staging(spark, folder))
+
+
+# ---------------------------------------------------------------- change feed
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, CHANGES_TABLE)
+
+
+def latest_status_per_study(spark: SparkSession, folder: str) -> DataFrame:
+    model = staging_model(spark, folder)
+    return changes.latest_status(_changes(spark, folder), model.study_rows)
+
+
+def status_history_scd2(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    out = wh.write(changes.status_history(_changes(spark, folder)), run, "status_history")
+    wh.commit(run, ["status_history"])
+    return out
+
+
+def status_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.status_transitions(changes.status_history(_changes(spark, folder)))
+
+
+def reopened_studies(spark: SparkSession, folder: str) -> DataFrame:
+    history = changes.status_history(_changes(spark, folder))
+    return changes.reopened(history, read_table(spark, folder, CODE_DOMAINS_TABLE))
+
+
+def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.lateness_buckets(_changes(spark, folder))
+
+
+def rolling_change_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.rolling_change_volume(_changes(spark, folder))
+
+
+def change_feed_orphans(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    model = staging_model(spark, folder)
+    orphans = changes.orphan_events(_changes(spark, folder), model.study_rows)
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    out = wh.write(orphans, run, "change_quarantine")
+    wh.commit(run, ["change_quarantine"])
+    return out
+
+
+def time_to_completion(spark: SparkSession, folder: str) -> DataFrame:
+    model = staging_model(spark, folder)
+    return changes.time_to_completion(model.study_rows, _changes(spark, folder))
+
+
+def apply_study_changes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the change feed into the curated model and publish it; return the studies."""
+    model = staging_model(spark, folder)
+    feed = _changes(spark, folder)
+    tables = model.curated_tables()
+    merged = changes.apply_changes(model.studies, feed)
+    pruned = changes.apply_deletes_to_model(tables, model.studies, changes.deleted_keys(feed))
+    pruned["studies"] = merged
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    written = {name: wh.write(frame, run, name) for name, frame in pruned.items()}
+    wh.commit(run, list(written))
+    return written["studies"]
+
+
+STUDIES_AS_OF_DEFAULT = "2024-07-01 00:00:00"
+
+
+def studies_as_of(spark: SparkSession, folder: str, as_of: str = STUDIES_AS_OF_DEFAULT) -> DataFrame:
+    """The studies table as known at ``as_of``: only changes that happened and arrived by then."""
+    model = staging_model(spark, folder)
+    moment = _dt.datetime.fromisoformat(as_of)
+    return changes.apply_changes(model.studies, _changes(spark, folder), as_of=moment)

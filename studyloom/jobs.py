@@ -11,11 +11,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, changes, helper_rules, quality, reports
+from .plans import analytics, changes, helper_rules, quality, refresh, reports
 from .plans.curated import utc_now, write_curated
 from .plans.model import StudyModel
 from .schemas import TERM_FIELDS
 from .session import shared_dir
+from .sources.export_csv import parse_exports, read_records
 from .sources.staging import CHANGES_TABLE, CODE_DOMAINS_TABLE, read_staging, read_table
 from .sources.warehouse import Warehouse
 
@@ -107,7 +108,7 @@ def child_outcomes(spark: SparkSession, folder: str, warehouse: str | None = Non
 def build_curated_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild and publish the eight curated tables together; return their row counts."""
     wh = warehouse_at(spark, warehouse)
-    _, counts = write_curated(read_staging(spark, folder), wh)
+    _, counts, _ = write_curated(read_staging(spark, folder), wh)
     return _counts_frame(spark, counts)
 
 
@@ -357,3 +358,34 @@ def studies_as_of(spark: SparkSession, folder: str, as_of: str = STUDIES_AS_OF_D
     model = staging_model(spark, folder)
     moment = _dt.datetime.fromisoformat(as_of)
     return changes.apply_changes(model.studies, _changes(spark, folder), as_of=moment)
+
+
+# ---------------------------------------------------------------- export files and refresh
+
+
+def ingest_export_folder(spark: SparkSession, export_folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the CSV exports in ``export_folder`` and atomically replace staging.
+
+    Returns the staged rows; the rejected files and their reasons are published beside
+    them as ``rejected_files``.
+    """
+    staged, _, _ = refresh.ingest_exports(spark, export_folder, warehouse_at(spark, warehouse))
+    return staged
+
+
+def schema_drift(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Each export file's header and row shape against the expected layout."""
+    return parse_exports(read_records(spark, export_folder)).files
+
+
+def refresh_all(
+    spark: SparkSession,
+    export_folder: str,
+    warehouse: str | None = None,
+    resume: bool = False,
+    until: str | None = None,
+) -> DataFrame:
+    """Create missing tables, load the exports, rebuild the model and the reports, and
+    publish everything together; return the row count of each stored table."""
+    counts = refresh.full_refresh(spark, export_folder, warehouse_at(spark, warehouse), resume=resume, until=until)
+    return _counts_frame(spark, counts)

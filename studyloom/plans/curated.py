@@ -59,12 +59,12 @@ def write_curated(
     run_id: str | None = None,
     created_at=None,
     publish: bool = True,
-    extra_tables: dict[str, DataFrame] | None = None,
-) -> tuple[str, dict[str, int]]:
+    attempt: str | None = None,
+) -> tuple[str, dict[str, int], dict[str, str]]:
     """Write the eight curated tables built from ``staging`` into one run, check them and
-    publish them together (with any ``extra_tables`` of the same run).
+    publish them together.
 
-    Returns the run id and each table's row count.  Any failure, including an impossible
+    Returns the run id, each table's row count and each table's written location.  Any failure, including an impossible
     start date on a surviving study or a failed integrity check, raises before the commit,
     so the previously published tables stay as they were.
     """
@@ -72,13 +72,14 @@ def write_curated(
     run_id = run_id or warehouse.new_run()
     model = StudyModel(staging, created_at=created_at)
     written: dict[str, DataFrame] = {}
+    locations: dict[str, str] = {}
     for table, frame in model.curated_tables().items():
-        written[table] = warehouse.write(frame.select(*CURATED_TABLES[table]), run_id, table)
+        written[table] = warehouse.write(frame.select(*CURATED_TABLES[table]), run_id, table, attempt=attempt)
+        locations[table] = warehouse.location(run_id, table, attempt)
     checked = dict(written)
     checked["staging"] = with_ingested_at(staging, created_at)
     assert_publishable(checked)
-    extra = extra_tables or {}
     if publish:
-        warehouse.commit(run_id, [*extra, *written])
+        warehouse.commit(run_id, locations)
     counts = {table: frame.count() for table, frame in written.items()}
-    return run_id, counts
+    return run_id, counts, locations

@@ -40,22 +40,41 @@ class Warehouse:
     def new_run(self) -> str:
         return new_run_id()
 
-    def location(self, run_id: str, table: str) -> str:
-        return f"{self.root}/runs/{run_id}/{table}"
-
-    def write(self, df: DataFrame, run_id: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as ``table`` of ``run_id`` (not yet published) and return it read back."""
-        path = self.location(run_id, table)
+    def location(self, run_id: str, table: str, attempt: str | None = None) -> str:
+        suffix = f"@{attempt}" if attempt else ""
+        return f"{self.root}/runs/{run_id}/{table}{suffix}"
+
+    def write(
+        self,
+        df: DataFrame,
+        run_id: str,
+        table: str,
+        partition_by: list[str] | None = None,
+        attempt: str | None = None,
+    ) -> DataFrame:
+        """Write ``df`` as ``table`` of ``run_id`` (not yet published) and return it read back.
+
+        ``attempt`` gives a resumed step its own folder, so nothing already written by an
+        earlier attempt is ever replaced.
+        """
+        path = self.location(run_id, table, attempt)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, run_id: str, tables: list[str]) -> None:
-        """Publish the listed tables of ``run_id`` together, in one atomic append."""
+    def commit(self, run_id: str, tables: list[str] | dict[str, str]) -> None:
+        """Publish tables of ``run_id`` together, in one atomic append.
+
+        ``tables`` lists table names at their default locations, or maps names to the
+        locations written by ``write``.
+        """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(now, run_id, t, self.location(run_id, t)) for t in tables]
+        if isinstance(tables, dict):
+            rows = [(now, run_id, t, loc) for t, loc in tables.items()]
+        else:
+            rows = [(now, run_id, t, self.location(run_id, t)) for t in tables]
         (
             self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
             .coalesce(1)
@@ -76,6 +95,14 @@ class Warehouse:
         )
         return {r["table_name"]: r["location"] for r in latest.collect()}
 
+    def published_runs(self) -> list[str]:
+        """Ids of every committed run."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        except Exception:
+            return []
+        return [r["run_id"] for r in log.select("run_id").distinct().collect()]
+
     def read(self, table: str) -> DataFrame:
         locations = self.published()
         if table not in locations:

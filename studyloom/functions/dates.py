@@ -30,33 +30,23 @@ HELPER_SHAPES = [
     (r"\A([0-9]{4})\z", "y", "year"),
 ]
 
-# Two-digit years up to this value belong to the 2000s.
+# Two-digit years up to this value belong to the 2000s, the others to the 1900s.
 PIPELINE_PIVOT_YEAR = 69
 HELPER_PIVOT_YEAR = 68
 
 
-def _group(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).cast("int")
+# Datetime patterns that read each shape once its digits are known to match.
+_PATTERNS = {"mdy2": "M/d/yy", "mdy4": "M/d/yyyy", "ymd": "yyyy-M-d", "ym": "yyyy-M", "y": "yyyy"}
 
 
-def _calendar_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d, or NULL when it does not exist (Feb 30, month 13, year 0)."""
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(y >= 1, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _shape_date(c: Column, pattern: str, kind: str, pivot: int) -> Column:
-    if kind in ("mdy2", "mdy4"):
-        m, d, y = _group(c, pattern, 1), _group(c, pattern, 2), _group(c, pattern, 3)
-        if kind == "mdy2":
-            y = F.when(y <= pivot, y + 2000).otherwise(y + 1900)
-    elif kind == "ymd":
-        y, m, d = _group(c, pattern, 1), _group(c, pattern, 2), _group(c, pattern, 3)
-    elif kind == "ym":
-        y, m, d = _group(c, pattern, 1), _group(c, pattern, 2), F.lit(1)
-    else:
-        y, m, d = _group(c, pattern, 1), F.lit(1), F.lit(1)
-    return _calendar_date(y, m, d)
+def _shape_date(c: Column, kind: str, pivot: int) -> Column:
+    """The calendar date named by text of one shape, or NULL when it does not exist
+    (February 30, month 13, year 0).  Two-digit years up to ``pivot`` are 20xx, the
+    others 19xx."""
+    parsed = F.try_to_date(c, _PATTERNS[kind])
+    if kind == "mdy2":
+        parsed = F.when(F.year(parsed) > 2000 + pivot, F.add_months(parsed, -1200)).otherwise(parsed)
+    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def pipeline_date_parts(c: str | Column) -> tuple[Column, Column, Column]:
@@ -68,7 +58,7 @@ def pipeline_date_parts(c: str | Column) -> tuple[Column, Column, Column]:
     for pattern, kind, label in reversed(PIPELINE_SHAPES):
         hit = c.rlike(pattern)
         matched = hit | matched
-        date = F.when(hit, _shape_date(c, pattern, kind, PIPELINE_PIVOT_YEAR)).otherwise(date)
+        date = F.when(hit, _shape_date(c, kind, PIPELINE_PIVOT_YEAR)).otherwise(date)
         precision = F.when(hit, F.lit(label)).otherwise(precision)
     return F.coalesce(matched, F.lit(False)), date, precision
 
@@ -89,15 +79,17 @@ def pipeline_start_date(c: str | Column, strict: bool = True) -> tuple[Column, C
     return date, precision
 
 
-def helper_start_date(c: str | Column) -> tuple[Column, Column]:
-    """Start date and precision under the helper rules; impossible dates give NULLs."""
-    s = scrub(c)
-    date = F.lit(None).cast("date")
-    precision = F.lit(None).cast("string")
-    for pattern, kind, label in reversed(HELPER_SHAPES):
-        parsed = F.when(s.rlike(pattern), _shape_date(s, pattern, kind, HELPER_PIVOT_YEAR))
-        date = F.when(parsed.isNotNull(), parsed).otherwise(date)
-        precision = F.when(parsed.isNotNull(), F.lit(label)).otherwise(precision)
+def helper_start_date(c: str | Column, cleaned: bool = False) -> tuple[Column, Column]:
+    """Start date and precision under the helper rules; impossible dates give NULLs.
+
+    Pass ``cleaned=True`` when ``c`` already holds the scrubbed text (compute it once in
+    its own column: the shapes refer to it many times).
+    """
+    s = col(c) if cleaned else scrub(c)
+    # The shapes exclude each other, so the first (only) one that yields a date wins.
+    parsed = [(F.when(s.rlike(pattern), _shape_date(s, kind, HELPER_PIVOT_YEAR)), label) for pattern, kind, label in HELPER_SHAPES]
+    date = F.coalesce(*[d for d, _ in parsed])
+    precision = F.coalesce(*[F.when(d.isNotNull(), F.lit(label)) for d, label in parsed])
     return date, precision
 
 

@@ -11,13 +11,27 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, changes, helper_rules, quality, refresh, reports
+from pyspark.sql import functions as F
+
+from .plans import (
+    analytics,
+    changes,
+    duplicates,
+    helper_rules,
+    incremental,
+    integrity,
+    learning,
+    quality,
+    refresh,
+    reports,
+    terms,
+)
 from .plans.curated import utc_now, write_curated
 from .plans.model import StudyModel
-from .schemas import TERM_FIELDS
+from .schemas import CURATED_TABLES, TERM_FIELDS
 from .session import shared_dir
 from .sources.export_csv import parse_exports, read_records
-from .sources.staging import CHANGES_TABLE, CODE_DOMAINS_TABLE, read_staging, read_table
+from .sources.staging import CHANGES_TABLE, CODE_DOMAINS_TABLE, read_staging, read_table, with_ingested_at
 from .sources.warehouse import Warehouse
 
 
@@ -389,3 +403,122 @@ def refresh_all(
     publish everything together; return the row count of each stored table."""
     counts = refresh.full_refresh(spark, export_folder, warehouse_at(spark, warehouse), resume=resume, until=until)
     return _counts_frame(spark, counts)
+
+
+# ---------------------------------------------------------------- integrity and deletes
+
+
+def _unpublished_model(spark: SparkSession, folder: str, warehouse: str | None) -> dict[str, DataFrame]:
+    """Staging with its load time and the eight curated tables written to an unpublished run."""
+    wh = warehouse_at(spark, warehouse)
+    model = staging_model(spark, folder)
+    run = wh.new_run()
+    tables = {name: wh.write(frame, run, name) for name, frame in model.curated_tables().items()}
+    tables["staging"] = with_ingested_at(read_staging(spark, folder), model.created_at)
+    return tables
+
+
+def check_required(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return integrity.check_required(_unpublished_model(spark, folder, warehouse))
+
+
+def check_unique(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return integrity.check_unique(_unpublished_model(spark, folder, warehouse))
+
+
+def check_references(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return integrity.check_references(_unpublished_model(spark, folder, warehouse))
+
+
+def cascade_delete(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Delete every WITHDRAWN study with its bridge and outcome rows; publish the result
+    and return per-table row counts before and after."""
+    wh = warehouse_at(spark, warehouse)
+    _, _, locations = write_curated(read_staging(spark, folder), wh)
+    before = {name: spark.read.parquet(loc) for name, loc in locations.items()}
+    doomed = before["studies"].where(F.col("overall_status") == "WITHDRAWN").select("study_id")
+    after = integrity.cascade_delete(before, doomed)
+    run = wh.new_run()
+    written = {name: wh.write(frame, run, name) for name, frame in after.items()}
+    wh.commit(run, list(written))
+    rows = []
+    for name in before:
+        b, a = before[name].count(), written[name].count()
+        rows.append((name, b, a, b - a))
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, rows_deleted long")
+
+
+# ---------------------------------------------------------------- duplicates, graphs, estimates
+
+
+def duplicate_study_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.duplicate_study_candidates(staging_model(spark, folder))
+
+
+def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.duplicate_clusters(staging_model(spark, folder))
+
+
+def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.near_duplicate_titles(staging_model(spark, folder))
+
+
+def condition_components(spark: SparkSession, folder: str) -> DataFrame:
+    return terms.condition_components(staging_model(spark, folder))
+
+
+def condition_to_mesh_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    return terms.condition_to_mesh_mapping(staging_model(spark, folder))
+
+
+def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return terms.approx_distinct_terms(staging_model(spark, folder))
+
+
+def approx_top_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    return terms.approx_top_conditions(staging_model(spark, folder))
+
+
+def approx_start_date_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return terms.approx_start_date_quantiles(staging_model(spark, folder))
+
+
+def study_wide_view(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    out = wh.write(terms.study_wide_view(staging_model(spark, folder)), run, "study_wide")
+    wh.commit(run, ["study_wide"])
+    return out
+
+
+# ---------------------------------------------------------------- learned jobs
+
+
+def completion_prediction(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Completion probability of every unfinished study; the held-out ROC area is
+    published beside the scores as ``completion_model_metrics``."""
+    result = learning.completion_prediction(staging_model(spark, folder))
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    out = wh.write(result.scores, run, "completion_scores")
+    metrics = spark.createDataFrame([("holdout_roc_auc", float(result.holdout_auc))], "metric string, value double")
+    wh.write(metrics, run, "completion_model_metrics")
+    wh.commit(run, ["completion_scores", "completion_model_metrics"])
+    return out
+
+
+def mesh_term_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.mesh_term_suggestion(staging_model(spark, folder))
+
+
+# ---------------------------------------------------------------- incremental model
+
+
+def incremental_curated_update(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Apply staging file by file to incrementally maintained curated tables; return the
+    row count of each table after the last file."""
+    root = store or f"{shared_dir(spark)}/studyloom-increments/{utc_now().strftime('%Y%m%dT%H%M%S%f')}"
+    increments = incremental.CuratedIncrements(spark, root)
+    incremental.apply_files_in_order(increments, read_staging(spark, folder))
+    counts = {name: increments.table(name).count() for name in CURATED_TABLES}
+    return _counts_frame(spark, counts)

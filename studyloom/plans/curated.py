@@ -3,15 +3,44 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import CURATED_TABLES
+from ..schemas import CURATED_TABLES, TERM_FIELDS
 from ..sources.staging import with_ingested_at
 from ..sources.warehouse import Warehouse
-from .integrity import assert_publishable
+from .integrity import check_references, check_required, check_unique, IntegrityError
 from .model import StudyModel
 
+# Independent Spark jobs submitted together from driver threads; the scheduler runs their
+# stages side by side, which keeps the cluster busy when single jobs are small.
+PARALLEL_JOBS = 8
+
+
+def run_parallel(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent job thunks concurrently and return their results by name."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def check_publishable(tables: dict[str, DataFrame]) -> None:
+    """Raise ``IntegrityError`` when required columns hold NULLs, keys repeat, or
+    references dangle; the three scans run concurrently.  Staging's whole-row repeats
+    are data, not errors."""
+    curated = {k: v for k, v in tables.items() if k != "staging"}
+    found = run_parallel(
+        {
+            "nulls": lambda: check_required(tables).where("null_count > 0").limit(20).collect(),
+            "repeats": lambda: check_unique(curated).limit(20).collect(),
+            "dangling": lambda: check_references(tables).limit(20).collect(),
+        }
+    )
+    if any(found.values()):
+        raise IntegrityError(f"integrity check failed: {found}")
+
 EMPTY_SCHEMAS = {
     "studies": (
         "study_id long, source_row_num long, study_business_key string, organization_full_name string, "
@@ -71,15 +100,26 @@ def write_curated(
     created_at = created_at or utc_now()
     run_id = run_id or warehouse.new_run()
     model = StudyModel(staging, created_at=created_at)
-    written: dict[str, DataFrame] = {}
-    locations: dict[str, str] = {}
-    for table, frame in model.curated_tables().items():
-        written[table] = warehouse.write(frame.select(*CURATED_TABLES[table]), run_id, table, attempt=attempt)
-        locations[table] = warehouse.location(run_id, table, attempt)
+    model.materialized_keys
+    # Studies and the three dimensions are independent; bridges and outcomes need them.
+    run_parallel({"studies": lambda: model.studies, **{f: (lambda f=f: model.dimension(f)) for f in TERM_FIELDS}})
+    frames = model.curated_tables()
+    written = run_parallel(
+        {
+            table: (
+                lambda table=table: warehouse.write(
+                    frames[table].select(*CURATED_TABLES[table]), run_id, table, attempt=attempt
+                )
+            )
+            for table in frames
+        }
+    )
+    written = {table: written[table] for table in frames}
+    locations = {table: warehouse.location(run_id, table, attempt) for table in frames}
     checked = dict(written)
     checked["staging"] = with_ingested_at(staging, created_at)
-    assert_publishable(checked)
+    check_publishable(checked)
     if publish:
         warehouse.commit(run_id, locations)
-    counts = {table: frame.count() for table, frame in written.items()}
-    return run_id, counts, locations
+    counts = run_parallel({table: (lambda table=table: written[table].count()) for table in written})
+    return run_id, {table: counts[table] for table in written}, locations

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import fold_name
-from .model import KEY, StudyModel
+from .model import KEY, STUDY_MODEL_SQL, StudyModel
 from .reports import rate
 
 
@@ -258,3 +258,169 @@ def organization_name_variants(model: StudyModel) -> DataFrame:
         )
         .where(F.size("variants") >= 2)
     )
+
+
+# DuckDB statements that state these reports' results exactly, for cross-checking.
+_RATE_SQL = "(((20000 * {c} + {n}) // (2 * {n}))::DECIMAL(10, 0) / 10000)::DECIMAL(5, 4)"
+
+COMPLETION_BY_ORG_CLASS_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+SELECT organization_class, total_trials, completed_trials, stopped_trials,
+    {_RATE_SQL.format(c="completed_trials", n="total_trials")} AS completion_rate
+FROM (
+    SELECT organization_class, count(*)::BIGINT AS total_trials,
+        count(*) FILTER (WHERE overall_status = 'COMPLETED')::BIGINT AS completed_trials,
+        count(*) FILTER (WHERE overall_status IN ('TERMINATED', 'WITHDRAWN'))::BIGINT AS stopped_trials
+    FROM studies GROUP BY organization_class
+)
+ORDER BY total_trials DESC
+"""
+)
+
+STUDIES_BY_SINGLE_PHASE_SQL = (
+    STUDY_MODEL_SQL
+    + r"""
+SELECT phase_code, count(DISTINCT study_business_key)::BIGINT AS study_count
+FROM (
+    SELECT study_business_key, regexp_replace(t.p, '^[_ ]+|[_ ]+$', '', 'g') AS phase_code
+    FROM studies, unnest(string_split(phase, ',')) AS t(p)
+    WHERE phase IS NOT NULL
+) WHERE phase_code <> '' GROUP BY phase_code
+UNION ALL
+SELECT NULL, count(*)::BIGINT FROM studies WHERE phase IS NULL
+"""
+)
+
+AGE_GROUP_DISTRIBUTION_SQL = (
+    STUDY_MODEL_SQL
+    + """
+SELECT age_group, count(DISTINCT study_business_key)::BIGINT AS study_count
+FROM (
+    SELECT study_business_key, upper(trim(t.p, ' ')) AS age_group
+    FROM studies, unnest(string_split(standard_age, ',')) AS t(p)
+    WHERE standard_age IS NOT NULL
+) WHERE age_group <> '' GROUP BY age_group
+UNION ALL
+SELECT NULL, count(*)::BIGINT FROM studies WHERE standard_age IS NULL
+"""
+)
+
+START_PRECISION_PROFILE_SQL = (
+    STUDY_MODEL_SQL
+    + """
+SELECT year(start_date)::INT AS start_year, start_date_precision, count(*)::BIGINT AS study_count
+FROM studies GROUP BY 1, 2
+"""
+)
+
+ACTIVITY_CUBE_SQL = (
+    STUDY_MODEL_SQL
+    + """
+SELECT study_type, phase, organization_class,
+    grouping(study_type) = 1 AS type_all, grouping(phase) = 1 AS phase_all,
+    grouping(organization_class) = 1 AS class_all,
+    count(*)::BIGINT AS study_count,
+    count(*) FILTER (WHERE overall_status = 'COMPLETED')::BIGINT AS completed_count
+FROM studies GROUP BY CUBE (study_type, phase, organization_class)
+"""
+)
+
+ORGANIZATION_YEARLY_ACTIVITY_SQL = (
+    STUDY_MODEL_SQL
+    + """
+, counts AS (
+    SELECT organization_class, year(start_date)::INT AS start_year, count(*)::BIGINT AS study_count
+    FROM studies WHERE start_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.organization_class, c.start_year, c.study_count, coalesce(p.study_count, 0)::BIGINT AS prev_count,
+    CASE WHEN p.study_count > 0 THEN (c.study_count - p.study_count)::DOUBLE / p.study_count END AS growth
+FROM counts c LEFT JOIN counts p
+    ON p.organization_class IS NOT DISTINCT FROM c.organization_class AND p.start_year = c.start_year - 1
+"""
+)
+
+CONDITION_COOCCURRENCE_SQL = (
+    STUDY_MODEL_SQL
+    + """
+SELECT a.condition_name AS condition_a, b.condition_name AS condition_b, count(*)::BIGINT AS study_count
+FROM links_conditions a JOIN links_conditions b
+    ON a.study_business_key = b.study_business_key AND a.condition_name < b.condition_name
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+)
+
+TOP_INTERVENTIONS_PER_CONDITION_SQL = (
+    STUDY_MODEL_SQL
+    + """
+SELECT condition_name, intervention_name, study_count, rank::INT AS rank FROM (
+    SELECT c.condition_name, i.intervention_name, count(*)::BIGINT AS study_count,
+        row_number() OVER (PARTITION BY c.condition_name ORDER BY count(*) DESC, i.intervention_name) AS rank
+    FROM links_conditions c JOIN links_interventions i USING (study_business_key)
+    GROUP BY 1, 2
+) WHERE rank <= 5
+"""
+)
+
+SPONSOR_LEADERBOARD_SQL = (
+    STUDY_MODEL_SQL
+    + """
+, totals AS (SELECT organization_class, count(*) AS n FROM studies GROUP BY 1),
+ranked AS (
+    SELECT organization_class, organization_full_name, count(*)::BIGINT AS study_count,
+        row_number() OVER (PARTITION BY organization_class ORDER BY count(*) DESC, organization_full_name) AS rank
+    FROM studies WHERE organization_full_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.organization_class, r.organization_full_name, r.study_count, r.rank::INT AS rank,
+    r.study_count::DOUBLE / t.n AS share
+FROM ranked r JOIN totals t ON t.organization_class IS NOT DISTINCT FROM r.organization_class
+WHERE r.rank <= 10
+"""
+)
+
+TOP_OUTCOME_MEASURES_SQL = (
+    STUDY_MODEL_SQL
+    + """
+SELECT outcome_measure, study_count, rank::INT AS rank FROM (
+    SELECT outcome_measure, count(DISTINCT study_business_key)::BIGINT AS study_count,
+        row_number() OVER (ORDER BY count(DISTINCT study_business_key) DESC, outcome_measure) AS rank
+    FROM outcome_rows GROUP BY 1
+) WHERE rank <= 25
+"""
+)
+
+CONDITION_TRENDS_SQL = (
+    STUDY_MODEL_SQL
+    + """
+, dated_studies AS (
+    SELECT study_business_key, year(start_date)::INT AS start_year FROM studies WHERE start_date IS NOT NULL
+),
+totals AS (SELECT start_year, count(*) AS n FROM dated_studies GROUP BY 1),
+counts AS (
+    SELECT l.condition_name, d.start_year, count(*)::BIGINT AS study_count
+    FROM links_conditions l JOIN dated_studies d USING (study_business_key) GROUP BY 1, 2
+)
+SELECT c.condition_name, c.start_year, c.study_count, c.study_count::DOUBLE / t.n AS share,
+    (c.study_count - coalesce(p.study_count, 0))::BIGINT AS yoy_change
+FROM counts c JOIN totals t USING (start_year)
+LEFT JOIN counts p ON p.condition_name = c.condition_name AND p.start_year = c.start_year - 1
+"""
+)
+
+ROLLING_STARTS_BY_MONTH_SQL = (
+    STUDY_MODEL_SQL
+    + """
+, months AS (
+    SELECT date_trunc('month', start_date)::DATE AS month, count(*) AS starts
+    FROM studies WHERE start_date IS NOT NULL GROUP BY 1
+),
+calendar AS (
+    SELECT unnest(generate_series((SELECT min(month) FROM months), (SELECT max(month) FROM months),
+        INTERVAL 1 MONTH))::DATE AS month
+),
+filled AS (SELECT c.month, coalesce(m.starts, 0)::BIGINT AS starts FROM calendar c LEFT JOIN months m USING (month))
+SELECT month, starts,
+    sum(starts) OVER (ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)::BIGINT AS rolling_12
+FROM filled
+"""
+)

@@ -19,7 +19,7 @@ from ..functions.dates import file_delivery_date, pipeline_date_parts
 from ..functions.keys import pipeline_key
 from ..schemas import TEXT_COLUMNS
 from ..sources.staging import distinct_rows
-from .model import KEY, StudyModel
+from .model import KEY, STUDY_MODEL_SQL, StudyModel
 
 ROW_ID = ["source_file_name", "row_num"]
 
@@ -271,3 +271,95 @@ def study_delivery_history(staging: DataFrame) -> DataFrame:
 def pipeline_row_key(df: DataFrame) -> DataFrame:
     """``df`` with the pipeline business key of each row."""
     return df.withColumn(KEY, pipeline_key("brief_title", "organization_full_name", "start_date_raw"))
+
+
+# DuckDB statements over the raw tables that state these results exactly, for
+# cross-checking; they extend the model's WITH clause (staging, valid, outcome_rows).
+_PLACEHOLDER_SQL = "('', 'unknown', 'na', 'n/a', 'none', 'null')"
+
+LOAD_RECONCILIATION_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+, staged AS (SELECT source_file_name, count(*) AS n FROM study_records GROUP BY 1),
+distinct_rows AS (
+    SELECT source_file_name, count(*) AS n,
+        count(*) FILTER (WHERE lower(trim(coalesce(brief_title, ''), ' ')) IN {_PLACEHOLDER_SQL}) AS rejected
+    FROM staging GROUP BY 1
+),
+kept AS (
+    SELECT source_file_name, count(*) FILTER (WHERE rn > 1) AS merged, count(*) FILTER (WHERE rn = 1) AS studies
+    FROM valid GROUP BY 1
+),
+outcome_counts AS (SELECT source_file_name, count(*) AS n FROM outcome_rows GROUP BY 1)
+SELECT s.source_file_name, s.n::BIGINT AS staged_rows, d.n::BIGINT AS distinct_rows,
+    (s.n - d.n)::BIGINT AS repeated_rows, d.rejected::BIGINT AS rejected_titles,
+    coalesce(k.merged, 0)::BIGINT AS merged_duplicates, coalesce(k.studies, 0)::BIGINT AS studies,
+    coalesce(o.n, 0)::BIGINT AS outcomes
+FROM staged s JOIN distinct_rows d USING (source_file_name)
+LEFT JOIN kept k USING (source_file_name) LEFT JOIN outcome_counts o USING (source_file_name)
+"""
+)
+
+REJECTED_ROWS_AUDIT_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+, copies AS (SELECT source_file_name, row_num, count(*)::BIGINT AS copies FROM study_records GROUP BY 1, 2),
+firsts AS (SELECT study_business_key, source_file_name AS kept_file, row_num AS kept_row_num FROM valid WHERE rn = 1),
+audit AS (
+    SELECT source_file_name, row_num, 'placeholder_title' AS reason, NULL AS study_business_key,
+        NULL AS kept_file, NULL::BIGINT AS kept_row_num
+    FROM staging WHERE lower(trim(coalesce(brief_title, ''), ' ')) IN {_PLACEHOLDER_SQL}
+    UNION ALL
+    SELECT v.source_file_name, v.row_num, 'duplicate_key', v.study_business_key, f.kept_file, f.kept_row_num
+    FROM valid v JOIN firsts f USING (study_business_key) WHERE v.rn > 1
+)
+SELECT a.*, c.copies FROM audit a JOIN copies c USING (source_file_name, row_num)
+"""
+)
+
+COLUMN_QUALITY_PROFILE_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+, long AS (
+    SELECT source_file_name, column_name, value
+    FROM (SELECT source_file_name, {", ".join(TEXT_COLUMNS)} FROM staging)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(TEXT_COLUMNS)}))
+)
+SELECT source_file_name, column_name, count(*)::BIGINT AS row_count,
+    count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_count,
+    count(*) FILTER (WHERE value IS NOT NULL AND lower(trim(value, ' ')) IN {_PLACEHOLDER_SQL})::BIGINT
+        AS placeholder_count,
+    count(DISTINCT value)::BIGINT AS distinct_count, max(length(value))::INT AS max_length
+FROM long GROUP BY 1, 2
+"""
+)
+
+DUPLICATE_RATE_BY_SPONSOR_SQL = (
+    STUDY_MODEL_SQL
+    + """
+, per AS (
+    SELECT nullif(trim(organization_full_name, ' '), '') AS organization_full_name, count(*)::BIGINT AS rows,
+        count(*) FILTER (WHERE rn > 1)::BIGINT AS duplicates
+    FROM valid GROUP BY 1
+),
+overall AS (SELECT sum(duplicates)::DOUBLE / sum(rows) AS p FROM per)
+SELECT organization_full_name, rows, duplicates, duplicates::DOUBLE / rows AS duplicate_rate,
+    rows >= 50 AND duplicates::DOUBLE / rows > p + 3 * sqrt(p * (1 - p) / rows) AS anomalous
+FROM per, overall
+"""
+)
+
+STUDY_DELIVERY_HISTORY_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+SELECT study_business_key, min(source_file_name) AS first_file, max(source_file_name) AS last_file,
+    count(DISTINCT source_file_name)::BIGINT AS files, count(*)::BIGINT AS rows,
+    list_sort(list_distinct(list(
+        CASE WHEN lower(trim(coalesce(overall_status, ''), ' ')) IN {_PLACEHOLDER_SQL} THEN NULL
+             ELSE upper(replace(trim(overall_status, ' '), ' ', '_')) END))) AS statuses,
+    len(list_distinct(list(
+        CASE WHEN lower(trim(coalesce(overall_status, ''), ' ')) IN {_PLACEHOLDER_SQL} THEN NULL
+             ELSE upper(replace(trim(overall_status, ' '), ' ', '_')) END))) > 1 AS status_changed
+FROM valid GROUP BY 1
+"""
+)

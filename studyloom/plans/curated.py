@@ -100,7 +100,6 @@ def write_curated(
     created_at = created_at or utc_now()
     run_id = run_id or warehouse.new_run()
     model = StudyModel(staging, created_at=created_at)
-    model.materialized_keys
     # Studies and the three dimensions are independent; bridges and outcomes need them.
     run_parallel({"studies": lambda: model.studies, **{f: (lambda f=f: model.dimension(f)) for f in TERM_FIELDS}})
     frames = model.curated_tables()

@@ -51,7 +51,7 @@ def _signatures(rows: DataFrame) -> DataFrame:
 def duplicate_study_candidates(model: StudyModel) -> DataFrame:
     """Pairs of studies (key_a < key_b) with the same helper key, or the same folded
     title and sponsor and the same parsed date written in two shapes."""
-    survivors = model.keyed.where("_first").select(KEY, "brief_title", "organization_full_name", "start_date_raw")
+    survivors = model.survivors.select(KEY, "brief_title", "organization_full_name", "start_date_raw")
     studies = _signatures(survivors)
     a = studies.select(*[F.col(c).alias(f"a{c}") for c in studies.columns])
     b = studies.select(*[F.col(c).alias(f"b{c}") for c in studies.columns])
@@ -80,7 +80,7 @@ def duplicate_clusters(model: StudyModel) -> DataFrame:
     Rows are linked by a shared pipeline key, a shared helper key, or agreeing date-shape
     fields (same folded title and sponsor and the same parsed date), transitively.
     """
-    distinct = model.keyed.where(~F.col("_copy"))
+    distinct = model.distinct_valid
     rows = _signatures(distinct.select(*ROW_ID, KEY, "brief_title", "organization_full_name", "start_date_raw"))
     rows = rows.withColumn("node", F.struct(*ROW_ID))
     shape = F.when(F.col("_date").isNotNull(), F.struct("_title", "_org", "_date"))
@@ -104,6 +104,6 @@ def duplicate_clusters(model: StudyModel) -> DataFrame:
 
 def near_duplicate_titles(model: StudyModel, threshold: float = 0.8) -> DataFrame:
     """Pairs of studies whose folded titles' word 3-shingle sets have Jaccard >= threshold."""
-    titles = model.keyed.where("_first").select(KEY, word_shingles(_folded("brief_title")).alias("_shingles"))
+    titles = model.survivors.select(KEY, word_shingles(_folded("brief_title")).alias("_shingles"))
     pairs = similar_pairs(titles, KEY, "_shingles", threshold)
     return pairs.select(F.col("id_a").alias("key_a"), F.col("id_b").alias("key_b"), "jaccard")

@@ -14,7 +14,7 @@ again by the next attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import clean_free_text, is_placeholder
@@ -23,7 +23,7 @@ from ..functions.terms import explode_terms
 from ..operators.ids import with_dense_id
 from ..schemas import CURATED_TABLES, STUDY_COLUMNS, TERM_FIELDS
 from .curated import EMPTY_SCHEMAS, utc_now
-from .model import KEY, run_timestamp, study_columns
+from .model import KEY, first_row_per_key, run_timestamp, study_columns
 
 ROW_ID = ["source_file_name", "row_num"]
 APPLIED_SCHEMA = "file_name string, inc long, applied_at timestamp_ntz"
@@ -95,9 +95,7 @@ def apply_file(store: CuratedIncrements, staging: DataFrame, file_name: str, cre
     )
 
     studies = store.table("studies")
-    w = Window.partitionBy(KEY).orderBy(*ROW_ID)
-    firsts = valid.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-    fresh = firsts.join(studies.select(KEY), KEY, "left_anti")
+    fresh = first_row_per_key(valid).join(studies.select(KEY), KEY, "left_anti")
     new_studies = _append_ids(study_columns(fresh), "study_id", _max_id(studies, "study_id"))
     new_studies = new_studies.withColumn("created_at", run_timestamp(created_at)).select(*STUDY_COLUMNS)
     store.write_increment("studies", inc, new_studies)

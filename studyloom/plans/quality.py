@@ -5,7 +5,7 @@ sponsor duplicate rates and the delivery history of each study.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import (
@@ -133,54 +133,39 @@ def rejected_rows_audit(staging: DataFrame) -> DataFrame:
             F.lit(None).cast("long").alias("kept_row_num"),
         )
     )
-    keyed = StudyModel(staging).keyed
-    w = Window.partitionBy(KEY).orderBy(*ROW_ID)
     merged = (
-        keyed.withColumn("kept_file", F.first("source_file_name").over(w))
-        .withColumn("kept_row_num", F.first("row_num").over(w))
-        .where(~F.col("_first") & ~F.col("_copy"))
-        .where((F.col("source_file_name") != F.col("kept_file")) | (F.col("row_num") != F.col("kept_row_num")))
+        StudyModel(staging)
+        .row_roles.where(~F.col("is_first"))
         .select(*ROW_ID, F.lit("duplicate_key").alias("reason"), KEY, "kept_file", "kept_row_num")
     )
     return placeholder.unionByName(merged).join(copies, ROW_ID)
 
 
 def load_reconciliation(staging: DataFrame) -> DataFrame:
-    """Per export file: rows received, distinct, repeated, rejected, merged, studies, outcomes."""
-    keyed = StudyModel(staging).keyed.select(
-        *ROW_ID,
-        F.lit(True).alias("_valid"),
-        "_first",
-        "_copy",
-        (~is_placeholder("outcome_measure_raw")).alias("_outcome"),
-    )
-    rejected = staging.where(is_placeholder("brief_title")).select(
-        *ROW_ID,
-        F.lit(False).alias("_valid"),
-        F.lit(False).alias("_first"),
-        F.lit(False).alias("_copy"),
-        F.lit(False).alias("_outcome"),
-    )
-    rows = keyed.unionByName(rejected)
-    valid = F.col("_valid")
-    fresh = valid & ~F.col("_copy")
-    out = rows.groupBy("source_file_name").agg(
+    """Per export file: rows received, distinct, repeated, rejected, merged, studies, outcomes.
+
+    Distinct counts per file are computed over (file, row) pairs first, so a file holding
+    a large share of all rows is counted by many tasks.
+    """
+    received = staging.groupBy("source_file_name").agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.count_distinct("row_num").alias("distinct_rows"),
-        F.count_distinct(F.when(~valid, F.col("row_num"))).alias("rejected_titles"),
-        F.count_if(fresh & ~F.col("_first")).cast("long").alias("merged_duplicates"),
-        F.count_if(F.col("_first")).cast("long").alias("studies"),
-        F.count_if(fresh & F.col("_outcome")).cast("long").alias("outcomes"),
+        F.count_distinct(F.when(is_placeholder("brief_title"), F.col("row_num"))).alias("rejected_titles"),
+    )
+    roles = StudyModel(staging).row_roles
+    kept = roles.groupBy("source_file_name").agg(
+        F.count_if(~F.col("is_first")).cast("long").alias("merged_duplicates"),
+        F.count_if(F.col("is_first")).cast("long").alias("studies"),
+        F.count_if(~is_placeholder("outcome_measure_raw")).cast("long").alias("outcomes"),
     )
+    out = received.join(kept, "source_file_name", "left")
     return out.select(
         "source_file_name",
         "staged_rows",
         "distinct_rows",
         (F.col("staged_rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "rejected_titles",
-        "merged_duplicates",
-        "studies",
-        "outcomes",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("merged_duplicates", "studies", "outcomes")],
     )
 
 
@@ -204,18 +189,20 @@ def column_quality_profile(staging: DataFrame) -> DataFrame:
 def date_consistency_check(staging: DataFrame) -> DataFrame:
     """Completed studies starting after their export date, and rows of one key whose
     parsed start dates disagree (NULL differing from a date)."""
-    keyed = StudyModel(staging).keyed.where(~F.col("_copy"))
     _, date, _ = pipeline_date_parts("start_date_raw")
-    rows = keyed.select(
+    rows = StudyModel(staging).distinct_valid.select(
         *ROW_ID,
         KEY,
         date.alias("start_date"),
         file_delivery_date("source_file_name").alias("file_date"),
         category_code("overall_status").alias("_status"),
     )
-    w = Window.partitionBy(KEY)
+    # Per key, the smallest and largest date as text (NULL as ''): they differ exactly when
+    # some row of the key has a date different from another's.  An aggregation, not a
+    # window, so a key with very many rows is combined map-side.
     as_text = F.coalesce(F.col("start_date").cast("string"), F.lit(""))
-    rows = rows.withColumn("_conflict", F.min(as_text).over(w) != F.max(as_text).over(w))
+    spread = rows.groupBy(KEY).agg((F.min(as_text) != F.max(as_text)).alias("_conflict"))
+    rows = rows.join(spread, KEY)
     checks = F.filter(
         F.array(
             F.when(
@@ -234,10 +221,10 @@ def date_consistency_check(staging: DataFrame) -> DataFrame:
 def duplicate_rate_by_sponsor(staging: DataFrame, min_rows: int = 50, sigmas: float = 3.0) -> DataFrame:
     """Share of each sponsor's distinct valid rows that repeat an existing study, flagged
     when it exceeds the overall rate by more than ``sigmas`` binomial standard errors."""
-    keyed = StudyModel(staging).keyed.where(~F.col("_copy"))
-    per = keyed.groupBy(blank_to_null("organization_full_name").alias("organization_full_name")).agg(
+    roles = StudyModel(staging).row_roles
+    per = roles.groupBy(blank_to_null("organization_full_name").alias("organization_full_name")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("_first")).cast("long").alias("duplicates"),
+        F.count_if(~F.col("is_first")).cast("long").alias("duplicates"),
     )
     overall = per.agg(F.sum("duplicates").alias("d"), F.sum("rows").alias("n")).first()
     p = (overall["d"] or 0) / overall["n"] if overall and overall["n"] else 0.0
@@ -254,9 +241,9 @@ def duplicate_rate_by_sponsor(staging: DataFrame, min_rows: int = 50, sigmas: fl
 
 def study_delivery_history(staging: DataFrame) -> DataFrame:
     """Per business key: first and last export file, files, rows and the statuses seen."""
-    keyed = StudyModel(staging).keyed.where(~F.col("_copy"))
     return (
-        keyed.groupBy(KEY)
+        StudyModel(staging)
+        .distinct_valid.groupBy(KEY)
         .agg(
             F.min("source_file_name").alias("first_file"),
             F.max("source_file_name").alias("last_file"),

@@ -45,24 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
     return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
-def reliable_checkpoint(df, keep_partitioning: bool = False):
+def reliable_checkpoint(df):
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
-    With ``keep_partitioning`` the checkpoint records the hash partitioning of ``df``,
-    so later joins and aggregations on the same keys need no new shuffle.  Adaptive
-    execution hides the final partitioning of a plan, so it is switched off while this
-    one plan is made; ``df`` should then end in an explicit ``repartition(n, keys)``.
+    Reliable checkpoints survive the loss of any executor, unlike cached or locally
+    checkpointed data, and keep plans short in iterative jobs.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    if not keep_partitioning:
-        return df.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_run_id() -> str:

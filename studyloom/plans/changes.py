@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import category_code, is_placeholder
 from ..functions.keys import pipeline_key
 from ..schemas import STUDY_COLUMNS
+from ..operators.sequences import with_neighbours
 from .analytics import calendar_fill, trailing_sum
 from .integrity import cascade_delete
 from .model import KEY, STUDY_MODEL_SQL
@@ -85,29 +86,31 @@ def status_history(changes: DataFrame) -> DataFrame:
     """Validity intervals of each key's statuses (type 2 history).
 
     Consecutive events with the same status (NULL equal to NULL) collapse into one
-    interval; each interval ends where the next one starts.
+    interval; each interval ends where the next one starts.  Neighbouring events are
+    found per (key, day) with the days stitched together (``operators.sequences``), so a
+    study with a huge number of events is still spread over many tasks.
     """
     events = status_events(changes)
-    w = Window.partitionBy(KEY).orderBy(*EVENT_ORDER)
-    changed = events.withColumn("_prev", F.lag("overall_status").over(w)).withColumn(
-        "_n", F.row_number().over(w)
+    day = F.to_date("changed_at")
+    seq = with_neighbours(events, KEY, day, EVENT_ORDER, ["overall_status"])
+    kept = seq.where(~F.col("has_prev") | ~F.col("overall_status").eqNullSafe(F.col("prev_overall_status"))).select(
+        KEY, "overall_status", "changed_at", "change_id"
     )
-    kept = changed.where((F.col("_n") == 1) | ~F.col("overall_status").eqNullSafe(F.col("_prev")))
-    return kept.withColumn("valid_to", F.lead("changed_at").over(w)).select(
+    chained = with_neighbours(kept, KEY, day, EVENT_ORDER, [])
+    return chained.select(
         KEY,
         "overall_status",
         F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("next_changed_at").alias("valid_to"),
+        (~F.col("has_next")).alias("is_current"),
         "change_id",
     )
 
 
 def _consecutive(history: DataFrame) -> DataFrame:
-    w = Window.partitionBy(KEY).orderBy("valid_from", "change_id")
-    return history.withColumn("from_status", F.lag("overall_status").over(w)).withColumn(
-        "_has_prev", F.lag("change_id").over(w).isNotNull()
-    ).where("_has_prev")
+    """Intervals that follow another interval of the same key, with the previous status."""
+    seq = with_neighbours(history, KEY, F.to_date("valid_from"), ["valid_from", "change_id"], ["overall_status"])
+    return seq.where("has_prev").withColumn("from_status", F.col("prev_overall_status"))
 
 
 def status_transitions(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ run inside whole-stage code generation with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Values that mean "missing" once trimmed and lower-cased (both rule sets).
@@ -86,16 +86,24 @@ def fold_name(c: str | Column) -> Column:
     return F.lower(squish(c))
 
 
-def split_term_list(c: str | Column) -> Column:
-    """Ordered list of clean items without case-insensitive repeats; NULL gives ``[]``.
+def with_term_list(df: DataFrame, source: str, out: str) -> DataFrame:
+    """``df`` with ``out``: the ordered list of clean items of ``source`` without
+    case-insensitive repeats; a NULL or placeholder value gives ``[]``.
 
     Items are split at commas, squished, and dropped when empty or placeholders.  An
     item whose lower case equals an earlier item's is dropped, keeping the first
-    spelling.  Runs as Catalyst higher-order functions over each row's array.
+    spelling.  Intermediate arrays are materialized as columns so the higher-order
+    functions refer to attributes and never re-evaluate the cleaning per element.
     """
-    s = scrub(c)
-    parts = F.transform(F.split(s, ","), lambda x: squish(x))
-    parts = F.filter(parts, lambda x: ~F.lower(x).isin(*PLACEHOLDERS))
-    lowered = F.transform(parts, lambda x: F.lower(x))
-    firsts = F.filter(parts, lambda x, i: F.array_position(lowered, F.lower(x)) == i + 1)
-    return F.when(s.isNull(), F.array().cast("array<string>")).otherwise(firsts)
+    scrubbed = scrub(source)
+    parts = F.transform(F.split("_scrubbed", ","), lambda x: squish(x))
+    staged = (
+        df.withColumn("_scrubbed", scrubbed)
+        .withColumn("_parts", F.filter(parts, lambda x: ~F.lower(x).isin(*PLACEHOLDERS)))
+        .withColumn("_lowered", F.transform("_parts", lambda x: F.lower(x)))
+    )
+    firsts = F.filter("_parts", lambda x, i: F.array_position(F.col("_lowered"), F.lower(x)) == i + 1)
+    empty = F.array().cast("array<string>")
+    return staged.withColumn(out, F.when(F.col("_scrubbed").isNull(), empty).otherwise(firsts)).drop(
+        "_scrubbed", "_parts", "_lowered"
+    )

@@ -16,20 +16,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 DEFAULT_BANDS = 10
 DEFAULT_ROWS = 5
 
 
-def word_shingles(text: Column, size: int = 3) -> Column:
-    """Distinct runs of ``size`` consecutive words (split at spaces); the word set itself
-    when the text has fewer words."""
-    words = F.filter(F.split(text, " "), lambda w: w != "")
-    n = F.size(words)
+def with_word_shingles(df: DataFrame, text: Column, out: str, size: int = 3) -> DataFrame:
+    """``df`` with ``out``: the distinct runs of ``size`` consecutive words of ``text``
+    (split at spaces), or the word set itself when the text has fewer words.
+
+    The word array is materialized as its own column first: a lambda that referred to
+    the text expression would re-evaluate it for every element.
+    """
+    words = df.withColumn("_words", F.filter(F.split(text, " "), lambda w: w != ""))
+    n = F.size("_words")
     grams = F.transform(
         F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(words, i, size), " "),
+        lambda i: F.array_join(F.slice(F.col("_words"), i, size), " "),
     )
-    return F.array_distinct(F.when(n < size, words).otherwise(grams))
+    return words.withColumn(out, F.array_distinct(F.when(n < size, F.col("_words")).otherwise(grams))).drop("_words")
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -38,10 +44,6 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.when(union > 0, inter / union).cast("double")
 
 
-def _min_hash(tokens: Column, seed: int) -> Column:
-    return F.array_min(F.transform(tokens, lambda t: F.xxhash64(F.lit(seed), t)))
-
-
 def similar_pairs(
     items: DataFrame,
     id_col: str,
@@ -54,18 +56,27 @@ def similar_pairs(
 
     Returns id_a, id_b and the exact jaccard.
     """
-    sets = items.select(id_col, F.array_sort(F.array_distinct(set_col)).alias("_set"))
-    groups = sets.groupBy("_set").agg(F.min(id_col).alias("_gid"))
+    # Each set is used several times below; materialize it once in the shared folder.
+    sets = reliable_checkpoint(items.select(id_col, F.array_sort(F.array_distinct(set_col)).alias("_set")))
+    groups = reliable_checkpoint(sets.groupBy("_set").agg(F.min(id_col).alias("_gid")))
     members = sets.join(groups, "_set").select(id_col, "_gid")
 
-    hashes = [_min_hash(F.col("_set"), seed) for seed in range(bands * rows)]
+    # Min-hashes as plain aggregates over (set, token) rows: generated code, combined
+    # map-side, no per-row lambdas.
+    tokens = groups.select("_gid", F.explode("_set").alias("_t"))
+    signature = tokens.groupBy("_gid").agg(
+        *[F.min(F.xxhash64(F.lit(seed), F.col("_t"))).alias(f"_h{seed}") for seed in range(bands * rows)]
+    )
     band_keys = F.array(
         *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(*hashes[b * rows : (b + 1) * rows]).alias("bucket"))
+            F.struct(
+                F.lit(b).alias("band"),
+                F.xxhash64(*[F.col(f"_h{i}") for i in range(b * rows, (b + 1) * rows)]).alias("bucket"),
+            )
             for b in range(bands)
         ]
     )
-    signed = groups.where(F.size("_set") > 0).select("_gid", "_set", F.explode(band_keys).alias("_b"))
+    signed = signature.select("_gid", F.explode(band_keys).alias("_b"))
     left = signed.select("_gid", "_b")
     right = signed.select(F.col("_gid").alias("_gid2"), F.col("_b").alias("_b2"))
     candidates = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import scrub
 from ..functions.dates import helper_start_date
 from ..operators.graph import connected_components, star_edges, with_component_size
-from ..operators.similarity import similar_pairs, word_shingles
+from ..operators.similarity import similar_pairs, with_word_shingles
 from .model import KEY, StudyModel
 
 ROW_ID = ["source_file_name", "row_num"]
@@ -51,7 +51,9 @@ def _signatures(rows: DataFrame) -> DataFrame:
 def duplicate_study_candidates(model: StudyModel) -> DataFrame:
     """Pairs of studies (key_a < key_b) with the same helper key, or the same folded
     title and sponsor and the same parsed date written in two shapes."""
-    survivors = model.survivors.select(KEY, "brief_title", "organization_full_name", "start_date_raw")
+    survivors = model.survivor_columns(["brief_title", "organization_full_name", "start_date_raw"]).select(
+        KEY, "brief_title", "organization_full_name", "start_date_raw"
+    )
     studies = _signatures(survivors)
     a = studies.select(*[F.col(c).alias(f"a{c}") for c in studies.columns])
     b = studies.select(*[F.col(c).alias(f"b{c}") for c in studies.columns])
@@ -104,6 +106,7 @@ def duplicate_clusters(model: StudyModel) -> DataFrame:
 
 def near_duplicate_titles(model: StudyModel, threshold: float = 0.8) -> DataFrame:
     """Pairs of studies whose folded titles' word 3-shingle sets have Jaccard >= threshold."""
-    titles = model.survivors.select(KEY, word_shingles(_folded("brief_title")).alias("_shingles"))
+    survivors = model.survivor_columns(["brief_title"]).select(KEY, _folded("brief_title").alias("_title"))
+    titles = with_word_shingles(survivors, F.col("_title"), "_shingles").select(KEY, "_shingles")
     pairs = similar_pairs(titles, KEY, "_shingles", threshold)
     return pairs.select(F.col("id_a").alias("key_a"), F.col("id_b").alias("key_b"), "jaccard")

@@ -94,11 +94,17 @@ def test_pipeline_impossible_date_fails_strictly_and_nulls_leniently(spark):
         df.select(d).collect()
 
 
-def test_split_term_list(spark):
-    assert one(spark, cleaning.split_term_list, "Cancer, Diabetes, Cancer") == ["Cancer", "Diabetes"]
-    assert one(spark, cleaning.split_term_list, "Cancer,cancer,Flu,Cancer") == ["Cancer", "Flu"]
-    assert one(spark, cleaning.split_term_list, None) == []
-    assert one(spark, cleaning.split_term_list, "a,,NA, b  c ") == ["a", "b c"]
+def test_term_list(spark):
+    cases = [
+        ("Cancer, Diabetes, Cancer", ["Cancer", "Diabetes"]),
+        ("Cancer,cancer,Flu,Cancer", ["Cancer", "Flu"]),
+        (None, []),
+        ("Unknown", []),
+        ("a,,NA, b  c ", ["a", "b c"]),
+    ]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, v string")
+    got = {r["i"]: r["out"] for r in cleaning.with_term_list(df, "v", "out").collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
 
 
 def test_keys(spark):

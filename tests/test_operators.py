@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from studyloom.operators.graph import connected_components, star_edges, with_component_size
 from studyloom.operators.ids import with_dense_id
-from studyloom.operators.similarity import similar_pairs, word_shingles
+from studyloom.operators.similarity import similar_pairs, with_word_shingles
 
 
 def test_dense_ids_cover_one_to_n_across_partitions(spark):
@@ -89,8 +89,8 @@ def test_similar_pairs_exact_scores_and_recall(spark):
             titles.append((f"k{i:03d}x", " ".join(changed)))
         if i % 10 == 0:  # an exact copy
             titles.append((f"k{i:03d}y", " ".join(base)))
-    df = spark.createDataFrame(titles, "id string, title string").select(
-        "id", word_shingles(F.col("title")).alias("s")
+    df = with_word_shingles(spark.createDataFrame(titles, "id string, title string"), F.col("title"), "s").select(
+        "id", "s"
     )
     sets = {r["id"]: set(r["s"]) for r in df.collect()}
     truth = {
@@ -106,5 +106,5 @@ def test_similar_pairs_exact_scores_and_recall(spark):
 
 def test_word_shingles(spark):
     df = spark.createDataFrame([("a b c d",), ("a b",), ("x  y z",)], "t string")
-    got = [sorted(r[0]) for r in df.select(word_shingles(F.col("t"))).collect()]
+    got = [sorted(r["s"]) for r in with_word_shingles(df, F.col("t"), "s").collect()]
     assert got == [["a b c", "b c d"], ["a", "b"], ["x y z"]]

@@ -26,7 +26,7 @@ from .plans import (
     reports,
     terms,
 )
-from .plans.curated import utc_now, write_curated
+from .plans.curated import run_parallel, utc_now, write_curated
 from .plans.model import StudyModel
 from .schemas import CURATED_TABLES, TERM_FIELDS
 from .session import shared_dir
@@ -44,6 +44,17 @@ def staging_model(spark: SparkSession, folder: str, created_at=None) -> StudyMod
     return StudyModel(read_staging(spark, folder), created_at=created_at or utc_now())
 
 
+def _write_all(wh: Warehouse, run: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent tables of one run concurrently; return them read back, in order."""
+    return {name: df for name, (df, _) in _write_all_counted(wh, run, frames).items()}
+
+
+def _write_all_counted(wh: Warehouse, run: str, frames: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, int]]:
+    """Write independent tables of one run concurrently; return each read back with its row count."""
+    written = run_parallel({name: (lambda name=name: wh.write_counted(frames[name], run, name)) for name in frames})
+    return {name: written[name] for name in frames}
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
 
@@ -359,7 +370,7 @@ def apply_study_changes(spark: SparkSession, folder: str, warehouse: str | None
     pruned["studies"] = merged
     wh = warehouse_at(spark, warehouse)
     run = wh.new_run()
-    written = {name: wh.write(frame, run, name) for name, frame in pruned.items()}
+    written = _write_all(wh, run, pruned)
     wh.commit(run, list(written))
     return written["studies"]
 
@@ -413,7 +424,8 @@ def _unpublished_model(spark: SparkSession, folder: str, warehouse: str | None)
     wh = warehouse_at(spark, warehouse)
     model = staging_model(spark, folder)
     run = wh.new_run()
-    tables = {name: wh.write(frame, run, name) for name, frame in model.curated_tables().items()}
+    frames = model.curated_tables()
+    tables = _write_all(wh, run, frames)
     tables["staging"] = with_ingested_at(read_staging(spark, folder), model.created_at)
     return tables
 
@@ -434,16 +446,16 @@ def cascade_delete(spark: SparkSession, folder: str, warehouse: str | None = Non
     """Delete every WITHDRAWN study with its bridge and outcome rows; publish the result
     and return per-table row counts before and after."""
     wh = warehouse_at(spark, warehouse)
-    _, _, locations = write_curated(read_staging(spark, folder), wh)
+    _, counts_before, locations = write_curated(read_staging(spark, folder), wh)
     before = {name: spark.read.parquet(loc) for name, loc in locations.items()}
     doomed = before["studies"].where(F.col("overall_status") == "WITHDRAWN").select("study_id")
     after = integrity.cascade_delete(before, doomed)
     run = wh.new_run()
-    written = {name: wh.write(frame, run, name) for name, frame in after.items()}
+    written = _write_all_counted(wh, run, after)
     wh.commit(run, list(written))
     rows = []
     for name in before:
-        b, a = before[name].count(), written[name].count()
+        b, a = counts_before[name], written[name][1]
         rows.append((name, b, a, b - a))
     return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, rows_deleted long")
 

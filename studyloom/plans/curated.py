@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import CURATED_TABLES, TERM_FIELDS
+from ..schemas import CURATED_TABLES
 from ..sources.staging import with_ingested_at
 from ..sources.warehouse import Warehouse
 from .integrity import check_references, check_required, check_unique, IntegrityError
@@ -100,25 +100,22 @@ def write_curated(
     created_at = created_at or utc_now()
     run_id = run_id or warehouse.new_run()
     model = StudyModel(staging, created_at=created_at)
-    # Studies and the three dimensions are independent; bridges and outcomes need them.
-    run_parallel({"studies": lambda: model.studies, **{f: (lambda f=f: model.dimension(f)) for f in TERM_FIELDS}})
     frames = model.curated_tables()
-    written = run_parallel(
+    results = run_parallel(
         {
             table: (
-                lambda table=table: warehouse.write(
+                lambda table=table: warehouse.write_counted(
                     frames[table].select(*CURATED_TABLES[table]), run_id, table, attempt=attempt
                 )
             )
             for table in frames
         }
     )
-    written = {table: written[table] for table in frames}
+    written = {table: results[table][0] for table in frames}
     locations = {table: warehouse.location(run_id, table, attempt) for table in frames}
     checked = dict(written)
     checked["staging"] = with_ingested_at(staging, created_at)
     check_publishable(checked)
     if publish:
         warehouse.commit(run_id, locations)
-    counts = run_parallel({table: (lambda table=table: written[table].count()) for table in written})
-    return run_id, {table: counts[table] for table in written}, locations
+    return run_id, {table: results[table][1] for table in frames}, locations

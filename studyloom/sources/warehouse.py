@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,15 +67,15 @@ class Warehouse:
         partition_by: list[str] | None = None,
         attempt: str | None = None,
     ) -> tuple[DataFrame, int]:
-        """Like ``write``, also returning the number of rows written, measured by the
-        write job itself (an observed metric) rather than by a second scan."""
+        """Like ``write``, also returning the number of rows written; counting the written
+        Parquet files reads only their footers."""
         path = self.location(run_id, table, attempt)
-        seen = Observation(f"rows_{table}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path), int(seen.get["rows"])
+        written = self.spark.read.parquet(path)
+        return written, written.count()
 
     def commit(self, run_id: str, tables: list[str] | dict[str, str]) -> None:
         """Publish tables of ``run_id`` together, in one atomic append.

@@ -63,7 +63,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     current = reliable_checkpoint(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
         nxt = reliable_checkpoint(_small_star(_large_star(current)))
-        unchanged = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        # Both edge sets are distinct, so they are equal when neither has an edge the
+        # other lacks; one job tests both directions.
+        unchanged = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).isEmpty()
         current = nxt
         if unchanged:
             break

@@ -15,6 +15,7 @@ from ..functions.cleaning import scrub
 from ..functions.dates import helper_start_date
 from ..operators.graph import connected_components, star_edges, with_component_size
 from ..operators.similarity import similar_pairs, with_word_shingles
+from ..session import reliable_checkpoint
 from .model import KEY, StudyModel
 
 ROW_ID = ["source_file_name", "row_num"]
@@ -84,7 +85,10 @@ def duplicate_clusters(model: StudyModel) -> DataFrame:
     """
     distinct = model.distinct_valid
     rows = _signatures(distinct.select(*ROW_ID, KEY, "brief_title", "organization_full_name", "start_date_raw"))
-    rows = rows.withColumn("node", F.struct(*ROW_ID))
+    # Four branches below read the signatures; materialize them once.
+    rows = reliable_checkpoint(
+        rows.select(KEY, "_helper_key", "_title", "_org", "_date", F.struct(*ROW_ID).alias("node"))
+    )
     shape = F.when(F.col("_date").isNotNull(), F.struct("_title", "_org", "_date"))
     groups = [
         rows.select(F.col(KEY).alias("g"), "node"),

@@ -24,12 +24,14 @@ from .plans import (
     quality,
     refresh,
     reports,
+    stages,
     terms,
 )
-from .plans.curated import run_parallel, utc_now, write_curated
+from .plans.curated import init_tables, run_parallel, utc_now, write_curated
 from .plans.model import StudyModel
 from .schemas import CURATED_TABLES, TERM_FIELDS
 from .session import shared_dir
+from .sources import export_csv
 from .sources.export_csv import parse_exports, read_records
 from .sources.staging import CHANGES_TABLE, CODE_DOMAINS_TABLE, read_staging, read_table, with_ingested_at
 from .sources.warehouse import Warehouse
@@ -534,3 +536,84 @@ def incremental_curated_update(spark: SparkSession, folder: str, store: str | No
     incremental.apply_files_in_order(increments, read_staging(spark, folder))
     counts = {name: increments.table(name).count() for name in CURATED_TABLES}
     return _counts_frame(spark, counts)
+
+
+# ---------------------------------------------------------------- single build steps
+
+
+def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.blank_to_null(read_staging(spark, folder))
+
+
+def placeholder_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.placeholder_to_null(read_staging(spark, folder))
+
+
+def category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.category_codes(read_staging(spark, folder))
+
+
+def clean_free_text(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.clean_free_text(read_staging(spark, folder))
+
+
+def require_title(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.require_title(read_staging(spark, folder))
+
+
+def business_key(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.business_key(read_staging(spark, folder))
+
+
+def parse_start_date(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.parse_start_date(read_staging(spark, folder))
+
+
+def date_precision(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.date_precision(read_staging(spark, folder))
+
+
+def explode_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.explode_terms(read_staging(spark, folder))
+
+
+def dedup_first(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.dedup_first(read_staging(spark, folder))
+
+
+def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.surrogate_ids(read_staging(spark, folder))
+
+
+def backfill_start_date(spark: SparkSession, folder: str) -> DataFrame:
+    return stages.backfill_start_date(read_staging(spark, folder))
+
+
+def create_tables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Publish an empty version of every table not yet published; list what was created.
+
+    ``folder`` is not read: the table layouts are fixed."""
+    created = init_tables(spark, warehouse_at(spark, warehouse))
+    return spark.createDataFrame([(t,) for t in created], "table_name string")
+
+
+def scan_export_folder(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Every CSV record of the export files with its position and cells."""
+    return export_csv.scanned_records(read_records(spark, export_folder))
+
+
+def null_missing_tokens(spark: SparkSession, export_folder: str) -> DataFrame:
+    return export_csv.tokens_to_null(read_records(spark, export_folder))
+
+
+def map_headers(spark: SparkSession, export_folder: str) -> DataFrame:
+    return export_csv.header_mapping(read_records(spark, export_folder))
+
+
+def number_rows(spark: SparkSession, export_folder: str) -> DataFrame:
+    return export_csv.row_numbers(parse_exports(read_records(spark, export_folder)))
+
+
+def stamp_lineage(spark: SparkSession, export_folder: str) -> DataFrame:
+    staging, _ = export_csv.staging_from_exports(parse_exports(read_records(spark, export_folder)), utc_now())
+    return export_csv.lineage(staging)

@@ -23,7 +23,7 @@ from ..functions.keys import pipeline_key
 from ..functions.terms import term_items
 from ..schemas import TERM_FIELDS
 from ..sources.staging import distinct_rows
-from .model import KEY, StudyModel
+from .model import KEY, STUDY_MODEL_SQL, StudyModel
 
 ROW_ID = ["source_file_name", "row_num"]
 
@@ -125,3 +125,91 @@ def surrogate_ids(staging: DataFrame) -> DataFrame:
 def backfill_start_date(staging: DataFrame) -> DataFrame:
     """Each study's start date and precision, taken from its surviving staging row."""
     return StudyModel(staging).study_rows.select(KEY, "start_date", "start_date_precision")
+
+
+# DuckDB statements over the raw staging table that state these steps' results exactly,
+# for cross-checking.
+_P = "('', 'unknown', 'na', 'n/a', 'none', 'null')"
+
+
+def _is_placeholder_sql(c: str) -> str:
+    return f"lower(trim(coalesce({c}, ''), ' ')) IN {_P}"
+
+
+BLANK_TO_NULL_SQL = """
+SELECT DISTINCT source_file_name, row_num, organization_full_name,
+    nullif(trim(organization_full_name, ' '), '') AS cleaned
+FROM study_records
+"""
+
+PLACEHOLDER_TO_NULL_SQL = f"""
+SELECT DISTINCT source_file_name, row_num,
+    CASE WHEN {_is_placeholder_sql('full_title')} THEN NULL ELSE trim(full_title, ' ') END AS full_title,
+    CASE WHEN {_is_placeholder_sql('standard_age_raw')} THEN NULL ELSE trim(standard_age_raw, ' ') END AS standard_age
+FROM study_records
+"""
+
+CATEGORY_CODES_SQL = "SELECT DISTINCT source_file_name, row_num, " + ", ".join(
+    f"CASE WHEN {_is_placeholder_sql(c)} THEN NULL ELSE upper(replace(trim({c}, ' '), ' ', '_')) END AS {out}"
+    for c, out in [
+        ("organization_class", "organization_class"),
+        ("responsible_party", "responsible_party"),
+        ("overall_status", "overall_status"),
+        ("primary_purpose", "primary_purpose"),
+        ("study_type", "study_type"),
+        ("phases_raw", "phase"),
+    ]
+) + " FROM study_records"
+
+CLEAN_FREE_TEXT_SQL = "SELECT DISTINCT source_file_name, row_num, " + ", ".join(
+    f"CASE WHEN {_is_placeholder_sql(c)} THEN NULL "
+    f"ELSE regexp_replace(trim({c}, ' '), '[ \\t\\n\\r\\x0B\\f]+', ' ', 'g') END AS {out}"
+    for c, out in [
+        ("intervention_description_raw", "intervention_description"),
+        ("outcome_measure_raw", "outcome_measure"),
+    ]
+) + " FROM study_records"
+
+REQUIRE_TITLE_SQL = f"""
+SELECT DISTINCT source_file_name, row_num, trim(brief_title, ' ') AS brief_title
+FROM study_records WHERE NOT {_is_placeholder_sql('brief_title')}
+"""
+
+BUSINESS_KEY_SQL = """
+SELECT DISTINCT source_file_name, row_num,
+    md5(lower(trim(coalesce(brief_title, ''), ' ')) || '||' ||
+        lower(trim(coalesce(organization_full_name, ''), ' ')) || '||' ||
+        lower(trim(coalesce(start_date_raw, ''), ' '))) AS study_business_key
+FROM study_records
+"""
+
+DATE_PRECISION_SQL = """
+SELECT DISTINCT source_file_name, row_num, start_date_raw,
+    CASE
+        WHEN regexp_full_match(start_date_raw, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN 'day'
+        WHEN regexp_full_match(start_date_raw, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN 'day'
+        WHEN regexp_full_match(start_date_raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'day'
+        WHEN regexp_full_match(start_date_raw, '[0-9]{4}-[0-9]{2}') THEN 'month'
+        WHEN regexp_full_match(start_date_raw, '[0-9]{4}') THEN 'year'
+    END AS start_date_precision
+FROM study_records
+"""
+
+EXPLODE_TERMS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT source_file_name, row_num, '{field}' AS field, trim(t.item, ' ') AS item
+FROM study_records, unnest(string_split(coalesce({source}, ''), ',')) AS t(item)
+WHERE lower(trim(t.item, ' ')) NOT IN {_P}"""
+    for field, source in [
+        ("conditions", "conditions_raw"),
+        ("interventions", "interventions_raw"),
+        ("mesh_terms", "medical_subject_headings_raw"),
+    ]
+)
+
+DEDUP_FIRST_SQL = (
+    STUDY_MODEL_SQL + "SELECT study_business_key, source_file_name, row_num FROM valid WHERE rn = 1"
+)
+
+BACKFILL_START_DATE_SQL = (
+    STUDY_MODEL_SQL + "SELECT study_business_key, start_date, start_date_precision FROM studies"
+)

@@ -52,11 +52,19 @@ def top_interventions_per_condition(model: StudyModel, k: int = 5) -> DataFrame:
 def condition_cooccurrence(model: StudyModel, min_studies: int = 3) -> DataFrame:
     """Unordered pairs of conditions listed together by at least ``min_studies`` studies.
 
-    Pairs are formed inside one study's own condition list (a self-join on the study
-    key), so the work per study is bounded by that study's list, and the pair counts
-    are combined map-side before the shuffle.
+    A pair is linked to no more studies than either of its conditions, so conditions on
+    fewer than ``min_studies`` studies are dropped first (the Apriori pruning).  Pairs
+    are then formed inside one study's own list of the remaining conditions (a self-join
+    on the study key), and the pair counts are combined map-side before the shuffle.
     """
     links = model.links("conditions")
+    frequent = (
+        links.groupBy("condition_name")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_studies)
+        .select("condition_name")
+    )
+    links = links.join(frequent, "condition_name", "left_semi")
     a = links.select(KEY, F.col("condition_name").alias("condition_a"))
     b = links.select(KEY, F.col("condition_name").alias("condition_b"))
     return (

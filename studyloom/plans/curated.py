@@ -76,8 +76,12 @@ def init_tables(spark: SparkSession, warehouse: Warehouse) -> list[str]:
     missing = [t for t in EMPTY_SCHEMAS if t not in published]
     if missing:
         run = warehouse.new_run()
-        for table in missing:
-            warehouse.write(spark.createDataFrame([], EMPTY_SCHEMAS[table]), run, table)
+        run_parallel(
+            {
+                table: (lambda table=table: warehouse.write(spark.createDataFrame([], EMPTY_SCHEMAS[table]), run, table))
+                for table in missing
+            }
+        )
         warehouse.commit(run, missing)
     return missing
 

@@ -432,3 +432,57 @@ SELECT month, starts,
 FROM filled
 """
 )
+
+# Folding used by the variant reports, in DuckDB: every Unicode white space run (and
+# U+001C..U+001F) to one space, ends stripped, lower case.
+_FOLD_SPACE_SQL = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+"
+
+
+def _fold_sql(c: str) -> str:
+    return f"lower(trim(regexp_replace({c}, '{_FOLD_SPACE_SQL}', ' ', 'g'), ' '))"
+
+
+CONDITION_NAME_VARIANTS_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+, names AS (
+    SELECT DISTINCT trim(t.item, ' ') AS condition_name
+    FROM staging, unnest(string_split(coalesce(conditions_raw, ''), ',')) AS t(item)
+    WHERE lower(trim(t.item, ' ')) NOT IN ('', 'unknown', 'na', 'n/a', 'none', 'null')
+),
+groups AS (
+    SELECT {_fold_sql('condition_name')} AS folded_name, list_sort(list(condition_name)) AS variants
+    FROM names GROUP BY 1 HAVING count(*) >= 2
+)
+SELECT g.folded_name, g.variants,
+    (SELECT count(DISTINCT l.study_business_key) FROM links_conditions l
+     WHERE {_fold_sql('l.condition_name')} = g.folded_name)::BIGINT AS study_count
+FROM groups g
+"""
+)
+
+ORGANIZATION_NAME_VARIANTS_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+SELECT {_fold_sql('organization_full_name')} AS folded_name,
+    list_sort(list(DISTINCT organization_full_name)) AS variants, count(*)::BIGINT AS study_count
+FROM studies WHERE organization_full_name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT organization_full_name) >= 2
+"""
+)
+
+CONDITION_TO_MESH_MAPPING_SQL = (
+    STUDY_MODEL_SQL
+    + """
+, support AS (
+    SELECT c.condition_name, m.mesh_term, count(*)::BIGINT AS support
+    FROM links_conditions c JOIN links_mesh_terms m USING (study_business_key) GROUP BY 1, 2
+),
+per_condition AS (SELECT condition_name, count(*) AS n FROM links_conditions GROUP BY 1),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY condition_name ORDER BY support DESC, mesh_term) AS r FROM support
+)
+SELECT r.condition_name, r.mesh_term, r.support, r.support::DOUBLE / p.n AS confidence
+FROM ranked r JOIN per_condition p USING (condition_name) WHERE r.r = 1
+"""
+)

@@ -12,7 +12,9 @@ def create_session(app_name: str = "studyloom", master: str | None = None, **con
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run time and
     splits skewed join partitions (one sponsor or condition can dominate the data).
-    Session time is UTC so that zone-less timestamps never shift.
+    Session time is UTC so that zone-less timestamps never shift.  Streaming state (the
+    change ids already seen, open days) lives in RocksDB, which keeps large state off the
+    JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,9 @@ def create_session(app_name: str = "studyloom", master: str | None = None, **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -23,7 +23,6 @@ from .integrity import cascade_delete
 from .model import KEY, STUDY_MODEL_SQL
 
 EVENT_ORDER = ["changed_at", "change_id"]
-TERMINAL_DEFAULT = ("COMPLETED", "TERMINATED", "WITHDRAWN")
 
 
 def action_code(c: str = "action") -> F.Column:

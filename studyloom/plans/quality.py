@@ -16,7 +16,6 @@ from ..functions.cleaning import (
     placeholder_to_null,
 )
 from ..functions.dates import file_delivery_date, pipeline_date_parts
-from ..functions.keys import pipeline_key
 from ..schemas import TEXT_COLUMNS
 from ..sources.staging import distinct_rows
 from .model import KEY, STUDY_MODEL_SQL, StudyModel
@@ -255,11 +254,6 @@ def study_delivery_history(staging: DataFrame) -> DataFrame:
     )
 
 
-def pipeline_row_key(df: DataFrame) -> DataFrame:
-    """``df`` with the pipeline business key of each row."""
-    return df.withColumn(KEY, pipeline_key("brief_title", "organization_full_name", "start_date_raw"))
-
-
 # DuckDB statements over the raw tables that state these results exactly, for
 # cross-checking; they extend the model's WITH clause (staging, valid, outcome_rows).
 _PLACEHOLDER_SQL = "('', 'unknown', 'na', 'n/a', 'none', 'null')"

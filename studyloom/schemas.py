@@ -44,16 +44,6 @@ DISPLAY_HEADERS = {
     "Medical Subject Headings": "medical_subject_headings_raw",
 }
 
-# Category columns cleaned into upper-case codes: (staging column, studies column).
-CATEGORY_COLUMNS = [
-    ("organization_class", "organization_class"),
-    ("responsible_party", "responsible_party"),
-    ("overall_status", "overall_status"),
-    ("primary_purpose", "primary_purpose"),
-    ("study_type", "study_type"),
-    ("phases_raw", "phase"),
-]
-
 # Multi-valued term columns and the dimension each one feeds:
 # (staging column, dimension table, id column, name column, bridge table).
 TERM_FIELDS = {
@@ -70,15 +60,6 @@ TERM_FIELDS = {
 
 STAGING_COLUMNS = ["row_num", *TEXT_COLUMNS, "source_file_name"]
 
-STAGING_SCHEMA = T.StructType(
-    [T.StructField("row_num", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in TEXT_COLUMNS]
-    + [
-        T.StructField("source_file_name", T.StringType()),
-        T.StructField("ingested_at", T.TimestampNTZType()),
-    ]
-)
-
 STUDY_COLUMNS = [
     "study_id",
     "source_row_num",
@@ -99,28 +80,6 @@ STUDY_COLUMNS = [
     "created_at",
 ]
 
-STUDIES_SCHEMA = T.StructType(
-    [
-        T.StructField("study_id", T.LongType(), False),
-        T.StructField("source_row_num", T.LongType()),
-        T.StructField("study_business_key", T.StringType(), False),
-        T.StructField("organization_full_name", T.StringType()),
-        T.StructField("organization_class", T.StringType()),
-        T.StructField("responsible_party", T.StringType()),
-        T.StructField("brief_title", T.StringType(), False),
-        T.StructField("full_title", T.StringType()),
-        T.StructField("overall_status", T.StringType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("start_date_precision", T.StringType()),
-        T.StructField("standard_age", T.StringType()),
-        T.StructField("primary_purpose", T.StringType()),
-        T.StructField("study_type", T.StringType()),
-        T.StructField("phase", T.StringType()),
-        T.StructField("intervention_description", T.StringType()),
-        T.StructField("created_at", T.TimestampNTZType(), False),
-    ]
-)
-
 # Curated tables, in the order they are published, with their stored columns.
 CURATED_TABLES = {
     "studies": STUDY_COLUMNS,
@@ -133,20 +92,6 @@ CURATED_TABLES = {
     "study_mesh_terms": ["study_id", "mesh_term_id"],
 }
 
-CHANGE_COLUMNS = [
-    "change_id",
-    "brief_title",
-    "organization_full_name",
-    "start_date_raw",
-    "action",
-    "overall_status",
-    "phases_raw",
-    "conditions_raw",
-    "outcome_measure_raw",
-    "changed_at",
-    "received_at",
-]
-
 CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType()),

@@ -124,3 +124,12 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         return table in self.published()
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every published table as a temporary view (``prefix`` + table name)
+        so the current versions can be queried with SQL; returns the view names."""
+        names = []
+        for table, location in sorted(self.published().items()):
+            self.spark.read.parquet(location).createOrReplaceTempView(f"{prefix}{table}")
+            names.append(f"{prefix}{table}")
+        return names

@@ -41,6 +41,8 @@ def test_refresh_publishes_and_failed_run_keeps_tables(spark, scratch_dir):
     assert counts["staging"] == 4 and counts["studies"] == 2 and counts["study_conditions"] == 3
     assert counts["outcomes"] == 2 and counts["conditions"] == 4
     before = {t: sorted(map(tuple, wh.read(t).drop("created_at", "ingested_at").collect())) for t in ["studies", "staging"]}
+    assert "studies" in wh.register_views()
+    assert spark.sql("SELECT count(*) FROM studies").first()[0] == 2
 
     # A surviving study with an impossible date fails the rebuild before anything is published.
     bad = os.path.join(scratch_dir, "bad")

@@ -616,3 +616,8 @@ def number_rows(spark: SparkSession, export_folder: str) -> DataFrame:
 def stamp_lineage(spark: SparkSession, export_folder: str) -> DataFrame:
     staging, _ = export_csv.staging_from_exports(parse_exports(read_records(spark, export_folder)), utc_now())
     return export_csv.lineage(staging)
+
+
+def sponsor_canonical_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each study's sponsor with the canonical spelling of its name."""
+    return analytics.sponsor_canonical_names(staging_model(spark, folder))

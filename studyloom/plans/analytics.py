@@ -486,3 +486,27 @@ SELECT r.condition_name, r.mesh_term, r.support, r.support::DOUBLE / p.n AS conf
 FROM ranked r JOIN per_condition p USING (condition_name) WHERE r.r = 1
 """
 )
+
+
+def sponsor_canonical_names(model: StudyModel) -> DataFrame:
+    """Each study with a sponsor, with the canonical spelling of that sponsor: the most
+    frequent stored spelling among names with the same folded form (case and spacing
+    ignored), ties to the smallest by code point; ``spellings`` counts the variants.
+
+    Spelling counts are one aggregation; the pick per folded name is a top-1 window that
+    Spark limits before the shuffle; the join back has one row per folded name on the
+    canonical side, so a sponsor with a huge share of studies is split by adaptive
+    skew handling.
+    """
+    named = model.study_rows.where(F.col("organization_full_name").isNotNull()).select(
+        KEY, "organization_full_name", fold_name("organization_full_name").alias("_folded")
+    )
+    spellings = named.groupBy("_folded", "organization_full_name").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("_folded").orderBy(F.desc("_n"), F.asc("organization_full_name"))
+    canonical = spellings.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
+        "_folded", F.col("organization_full_name").alias("canonical_name")
+    )
+    variety = spellings.groupBy("_folded").agg(F.count(F.lit(1)).alias("spellings"))
+    return named.join(canonical, "_folded").join(variety, "_folded").select(
+        KEY, "organization_full_name", "canonical_name", "spellings"
+    )

@@ -510,3 +510,23 @@ def sponsor_canonical_names(model: StudyModel) -> DataFrame:
     return named.join(canonical, "_folded").join(variety, "_folded").select(
         KEY, "organization_full_name", "canonical_name", "spellings"
     )
+
+SPONSOR_CANONICAL_NAMES_SQL = (
+    STUDY_MODEL_SQL
+    + f"""
+, named AS (
+    SELECT study_business_key, organization_full_name, {_fold_sql('organization_full_name')} AS folded
+    FROM studies WHERE organization_full_name IS NOT NULL
+),
+spellings AS (SELECT folded, organization_full_name, count(*) AS n FROM named GROUP BY 1, 2),
+canonical AS (
+    SELECT folded, organization_full_name AS canonical_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY folded ORDER BY n DESC, organization_full_name) AS r
+        FROM spellings
+    ) WHERE r = 1
+),
+variety AS (SELECT folded, count(*)::BIGINT AS spellings FROM spellings GROUP BY 1)
+SELECT n.study_business_key, n.organization_full_name, c.canonical_name, v.spellings
+FROM named n JOIN canonical c USING (folded) JOIN variety v USING (folded)
+"""
+)

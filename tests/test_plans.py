@@ -48,6 +48,7 @@ LAZY_JOBS = [
     "condition_to_mesh_mapping",
     "explode_terms",
     "dedup_first",
+    "sponsor_canonical_names",
 ]
 
 # Windows without a partition key are allowed only over these bounded tables.

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from .words import coded_words
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 1_500_000
 _WORD_END = "</w>"
 _SEPARATOR = "\x01"  # encoded between words to find them again
 _kept: dict[str, WordEncoder] = {}  # per worker process, so that tasks share what they learned
@@ -28,22 +28,30 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self.separator = self._ids(_SEPARATOR)
+        self.marks = {mark: self._ids(mark).tobytes() for mark in ("", ",", ".")}
         self.memo: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        letters = [w for w in words if w.isalpha()]
+        """Remember the ids of new words; of those that differ in a final mark or in case, once."""
+        parts = {}
+        for word in words:
+            core, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
+            parts[word] = core.lower() if core.isascii() else core, mark
+        cores = [core for core in dict.fromkeys(core for core, _ in parts.values()) if core not in self.memo]
+        letters = [w for w in cores if w.isalpha()]
         for start in range(0, len(letters), 1000):
             some = letters[start : start + 1000]
             ids = self._ids(" ".join(some))
             self._keep(some, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
-        others = [w for w in words if not w.isalpha()]
+        others = [w for w in cores if not w.isalpha()]
         for start in range(0, len(others), 1000):
             some = others[start : start + 1000]
             ids = self._ids("".join(f"{w} {_SEPARATOR} " for w in some))
             self._keep(some, ids, np.flatnonzero(ids == self.separator[0]) + 1, 1)
+        self.memo.update((word, self.memo[core] + self.marks[mark]) for word, (core, mark) in parts.items() if word != core)
 
     def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, extra: int) -> None:
         """Remember the ids up to each end; one word at a time where the ends do not fit."""
@@ -58,10 +66,11 @@ class WordEncoder:
         distinct, codes, counts = coded_words(texts)
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        new = [w for w in distinct if w not in self.memo]
-        if new:
-            self._learn(new)
-        known = [self.memo[w] for w in distinct]
+        known = list(map(self.memo.get, distinct))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            known[i] = self.memo[distinct[i]]
         length = np.fromiter(map(len, known), np.int64, len(known)) // 4
         begin = np.cumsum(length) - length
         sizes = length[codes]

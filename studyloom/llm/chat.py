@@ -119,19 +119,17 @@ def turns_of_table(table: DataFrame, key: str) -> DataFrame:
 def turns_of_records(records: DataFrame, key: str, column: str) -> DataFrame:
     """(key, layout, turns) of JSON records whose layouts differ from row to row."""
     raw = F.col(column)
+
+    def keys(at: Column, prefix: str = "") -> Column:
+        names = F.coalesce(F.json_object_keys(at), F.array().cast("array<string>"))
+        return F.transform(names, lambda name: F.concat(F.lit(prefix), name))
+
     lists = sorted({layout.each for layout in LAYOUTS if layout.each})
-    nested = [
-        F.transform(
-            F.coalesce(F.json_object_keys(F.get_json_object(raw, f"$.{name}[0]")), F.array().cast("array<string>")),
-            lambda k, name=name: F.concat(F.lit(f"{name}[]."), k),
-        )
-        for name in lists
-    ]
-    top = F.coalesce(F.json_object_keys(raw), F.array().cast("array<string>"))
+    nested = [keys(F.get_json_object(raw, f"$.{name}[0]"), f"{name}[].") for name in lists]
     fields = {f: "string" for layout in LAYOUTS for _, names in layout.turns for f in names}
     fields |= {lay.each: f"array<struct<`{lay.role}`:string,`{lay.text}`:string>>" for lay in LAYOUTS if lay.each}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
-    parsed = records.select(F.col(key), F.concat(top, *nested).alias("paths"), F.from_json(raw, schema).alias("record"))
+    parsed = records.select(F.col(key), F.concat(keys(raw), *nested).alias("paths"), F.from_json(raw, schema).alias("record"))
     layout_name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in reversed(LAYOUTS):
         own = F.array_sort(F.array_intersect("paths", F.array(*(F.lit(p) for p in layout.paths))))

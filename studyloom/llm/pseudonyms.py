@@ -40,9 +40,9 @@ _PATTERN = re.compile(
   | (?P<day_first>(?<![\w.])\d{2}\.\d{2}\.\d{4}(?!\w))
   | (?P<month_first>(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/]))
   | (?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)
+  | (?P<phone>(?<!\w)(?<!\d\.)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)
       |\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?!\w))
-  | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))
+  | (?P<card>(?<![\w-])(?<!\d\.)(?:\d{13,19}|(?:\d{4}[ ]){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{4}[ ]\d{6}[ ]\d{5})(?![\w-]))
     """,
     re.VERBOSE,
 )

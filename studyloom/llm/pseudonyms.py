@@ -126,11 +126,20 @@ def _card(text: str, permute: Permutation) -> str:
 
 
 def _ip(text: str, permute: Permutation) -> str:
+    """Each part keeps its number of digits."""
     parts = [int(p) for p in text.split(".")]
-    if max(parts) > 255:
+    if max(parts) > 255 or text != ".".join(map(str, parts)):
         return text
-    value = permute("ip", int.from_bytes(bytes(parts), "big"), 1 << 32)
-    return ".".join(map(str, value.to_bytes(4, "big")))
+    first = [(0, 10, 100)[len(str(p)) - 1] for p in parts]
+    sizes = [{0: 10, 10: 90, 100: 156}[low] for low in first]
+    value, size = 0, 1
+    for part, low, count in zip(parts, first, sizes):
+        value, size = value * count + part - low, size * count
+    value, changed = permute("ip", value, size), []
+    for low, count in zip(reversed(first), reversed(sizes)):
+        value, part = divmod(value, count)
+        changed.append(str(part + low))
+    return ".".join(reversed(changed))
 
 
 def _ssn(text: str, permute: Permutation) -> str:

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 
-MAX_ROUNDS = 64
-
 
 def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """Edges joining every member of a group to the group's smallest member.
@@ -57,20 +55,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst) and of ``nodes``
     (column node); the component is the smallest node id it contains."""
     current = reliable_checkpoint(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    for _ in range(max_rounds):
+    unchanged = False
+    while not unchanged:
         nxt = reliable_checkpoint(_small_star(_large_star(current)))
         # Both edge sets are distinct, so they are equal when neither has an edge the
         # other lacks; one job tests both directions.
         unchanged = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).isEmpty()
         current = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     both = current.select(F.col("src").alias("node"), F.col("dst").alias("other")).unionByName(
         current.select(F.col("dst").alias("node"), F.col("src").alias("other"))
     )

@@ -20,6 +20,9 @@ from ..session import reliable_checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
+# Fixed, because ids follow the partitions: another number would renumber stored tables.
+ID_PARTITIONS = 32
+
 
 @dataclass
 class DenseIds:
@@ -33,12 +36,17 @@ def with_dense_id(
     id_col: str,
     deterministic: bool = False,
     size_of: str | None = None,
+    order_by: str | None = None,
 ) -> DenseIds:
     """Return ``df`` with a dense ``id_col`` from 1, its row count and text size.
 
     ``size_of`` names a string column whose total length is measured in the same pass,
-    so a caller can decide whether the result is small enough to broadcast.
+    so a caller can decide whether the result is small enough to broadcast.  With
+    ``order_by``, a column of distinct values, equal input gets equal ids in every run,
+    in whatever order executors deliver it.
     """
+    if order_by:
+        df = df.repartition(ID_PARTITIONS, order_by).sortWithinPartitions(order_by)
     base = df if deterministic else reliable_checkpoint(df)
     spark = base.sparkSession
     mid = F.monotonically_increasing_id()

@@ -20,7 +20,7 @@ from ..schemas import STUDY_COLUMNS
 from ..operators.sequences import with_neighbours
 from .analytics import calendar_fill, trailing_sum
 from .integrity import cascade_delete
-from .model import KEY, STUDY_MODEL_SQL
+from .model import KEY
 
 EVENT_ORDER = ["changed_at", "change_id"]
 
@@ -128,7 +128,7 @@ def terminal_statuses(code_domains: DataFrame) -> DataFrame:
 
 def reopened(history: DataFrame, code_domains: DataFrame) -> DataFrame:
     """Consecutive intervals that leave a terminal status for a non-terminal one."""
-    terminal = F.broadcast(terminal_statuses(code_domains))
+    terminal = terminal_statuses(code_domains)
     pairs = _consecutive(history)
     from_t = pairs.join(terminal, pairs["from_status"] == terminal["_terminal"], "left_semi")
     to_t = terminal.withColumnRenamed("_terminal", "_to_terminal")
@@ -279,88 +279,6 @@ def time_to_completion(study_rows: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statements over the raw tables that state these results exactly, for
-# cross-checking.  CHANGE_EVENTS_SQL extends the model's WITH clause with: events (each
-# change once), keyed_events (timed events with key and action code) and status_events.
-CHANGE_EVENTS_SQL = (
-    STUDY_MODEL_SQL
-    + """
-, events AS (SELECT DISTINCT ON (change_id) * FROM study_changes ORDER BY change_id),
-keyed_events AS (
-    SELECT *,
-        md5(lower(trim(coalesce(brief_title, ''), ' ')) || '||' ||
-            lower(trim(coalesce(organization_full_name, ''), ' ')) || '||' ||
-            lower(trim(coalesce(start_date_raw, ''), ' '))) AS event_key,
-        CASE WHEN upper(trim(action, ' ')) = 'UPDATE' THEN 'UPSERT' ELSE upper(trim(action, ' ')) END AS action_code
-    FROM events WHERE changed_at IS NOT NULL
-),
-status_events AS (
-    SELECT event_key AS study_business_key,
-        CASE WHEN lower(trim(coalesce(overall_status, ''), ' ')) IN ('', 'unknown', 'na', 'n/a', 'none', 'null')
-            THEN NULL ELSE upper(replace(trim(overall_status, ' '), ' ', '_')) END AS overall_status,
-        changed_at, change_id
-    FROM keyed_events WHERE action_code = 'UPSERT' AND overall_status IS NOT NULL
-),
-history AS (
-    SELECT study_business_key, overall_status, changed_at AS valid_from,
-        lead(changed_at) OVER w AS valid_to, change_id
-    FROM (
-        SELECT *, lag(overall_status) OVER w AS prev, row_number() OVER w AS n
-        FROM status_events WINDOW w AS (PARTITION BY study_business_key ORDER BY changed_at, change_id)
-    )
-    WHERE n = 1 OR overall_status IS DISTINCT FROM prev
-    WINDOW w AS (PARTITION BY study_business_key ORDER BY changed_at, change_id)
-)
-"""
-)
-
-LATEST_STATUS_PER_STUDY_SQL = (
-    CHANGE_EVENTS_SQL
-    + """
-SELECT e.study_business_key, e.overall_status, e.changed_at, e.change_id,
-    e.study_business_key IN (SELECT study_business_key FROM studies) AS known_study
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY study_business_key ORDER BY changed_at DESC, change_id DESC) AS r
-    FROM status_events
-) e WHERE r = 1
-"""
-)
-
-STATUS_HISTORY_SCD2_SQL = (
-    CHANGE_EVENTS_SQL
-    + """
-SELECT study_business_key, overall_status, valid_from, valid_to, valid_to IS NULL AS is_current, change_id
-FROM history
-"""
-)
-
-STATUS_TRANSITION_MATRIX_SQL = (
-    CHANGE_EVENTS_SQL
-    + """
-SELECT from_status, to_status, count(*)::BIGINT AS transitions, count(DISTINCT study_business_key)::BIGINT AS studies
-FROM (
-    SELECT study_business_key, lag(overall_status) OVER w AS from_status, overall_status AS to_status,
-        lag(change_id) OVER w AS prev_id
-    FROM history WINDOW w AS (PARTITION BY study_business_key ORDER BY valid_from, change_id)
-) WHERE prev_id IS NOT NULL
-GROUP BY 1, 2
-"""
-)
-
-REOPENED_STUDIES_SQL = (
-    CHANGE_EVENTS_SQL
-    + """
-, terminal AS (SELECT code FROM code_domains WHERE domain = 'overall_status' AND is_terminal)
-SELECT study_business_key, from_status, to_status, reopened_at, change_id FROM (
-    SELECT study_business_key, lag(overall_status) OVER w AS from_status, overall_status AS to_status,
-        valid_from AS reopened_at, change_id, lag(change_id) OVER w AS prev_id
-    FROM history WINDOW w AS (PARTITION BY study_business_key ORDER BY valid_from, change_id)
-) WHERE prev_id IS NOT NULL
-    AND from_status IN (SELECT code FROM terminal)
-    AND (to_status IS NULL OR to_status NOT IN (SELECT code FROM terminal))
-"""
-)
-
 LATE_CHANGE_REPORT_SQL = """
 WITH events AS (SELECT DISTINCT ON (change_id) * FROM study_changes ORDER BY change_id),
 late AS (
@@ -384,40 +302,3 @@ filled AS (SELECT c.day, coalesce(d.events, 0)::BIGINT AS events FROM calendar c
 SELECT day, events, sum(events) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)::BIGINT AS rolling_7
 FROM filled
 """
-
-CHANGE_FEED_ORPHANS_SQL = (
-    STUDY_MODEL_SQL
-    + """
-, events AS (SELECT DISTINCT ON (change_id) * FROM study_changes ORDER BY change_id),
-tagged AS (
-    SELECT change_id, received_at, changed_at, brief_title,
-        CASE WHEN upper(trim(action, ' ')) = 'UPDATE' THEN 'UPSERT' ELSE upper(trim(action, ' ')) END AS code,
-        md5(lower(trim(coalesce(brief_title, ''), ' ')) || '||' ||
-            lower(trim(coalesce(organization_full_name, ''), ' ')) || '||' ||
-            lower(trim(coalesce(start_date_raw, ''), ' '))) AS event_key,
-        lower(trim(coalesce(brief_title, ''), ' ')) IN ('', 'unknown', 'na', 'n/a', 'none', 'null') AS bad_title
-    FROM events
-)
-SELECT change_id, 'no_event_time' AS reason, received_at FROM tagged WHERE changed_at IS NULL
-UNION ALL SELECT change_id, 'bad_action', received_at FROM tagged WHERE code NOT IN ('UPSERT', 'DELETE')
-UNION ALL SELECT change_id, 'placeholder_title', received_at FROM tagged WHERE bad_title
-UNION ALL SELECT change_id, 'unknown_study', received_at FROM tagged
-    WHERE NOT bad_title AND event_key NOT IN (SELECT study_business_key FROM studies)
-"""
-)
-
-TIME_TO_COMPLETION_SQL = (
-    CHANGE_EVENTS_SQL
-    + """
-, done AS (
-    SELECT study_business_key, min(changed_at) AS done_at FROM status_events
-    WHERE overall_status = 'COMPLETED' GROUP BY 1
-),
-durations AS (
-    SELECT s.phase, (d.done_at::DATE - s.start_date)::BIGINT AS days
-    FROM studies s JOIN done d USING (study_business_key) WHERE s.start_date IS NOT NULL
-)
-SELECT phase, count(*)::BIGINT AS studies, quantile_disc(days, 0.5)::INT AS median_days, avg(days)::DOUBLE AS mean_days
-FROM durations GROUP BY phase
-"""
-)

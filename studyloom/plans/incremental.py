@@ -22,6 +22,7 @@ from ..functions.keys import pipeline_key
 from ..functions.terms import explode_terms
 from ..operators.ids import with_dense_id
 from ..schemas import CURATED_TABLES, STUDY_COLUMNS, TERM_FIELDS
+from ..session import read_stored
 from .curated import EMPTY_SCHEMAS, utc_now
 from .model import KEY, first_row_per_key, run_timestamp, study_columns
 
@@ -37,10 +38,8 @@ class CuratedIncrements:
         self.root = root.rstrip("/")
 
     def applied(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.root}/_applied")
-        except Exception:
-            return self.spark.createDataFrame([], APPLIED_SCHEMA)
+        stored = read_stored(self.spark, f"{self.root}/_applied", APPLIED_SCHEMA)
+        return self.spark.createDataFrame([], APPLIED_SCHEMA) if stored is None else stored
 
     def last_increment(self) -> int:
         value = self.applied().agg(F.max("inc")).first()[0]
@@ -52,9 +51,8 @@ class CuratedIncrements:
         schema = EMPTY_SCHEMAS[name]
         if last < 0:
             return self.spark.createDataFrame([], schema)
-        try:
-            stored = self.spark.read.parquet(f"{self.root}/tables/{name}")
-        except Exception:
+        stored = read_stored(self.spark, f"{self.root}/tables/{name}")
+        if stored is None:
             return self.spark.createDataFrame([], schema)
         return stored.where(F.col("inc") <= last).drop("inc")
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def create_session(app_name: str = "studyloom", master: str | None = None, **conf: str) -> SparkSession:
@@ -60,6 +62,21 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Only a missing path, or a folder that holds no finished file, counts as nothing.  Any
+    other failure, such as a refused listing, is raised: stored data must not look empty.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     import datetime as _dt

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import new_run_id
+from ..session import new_run_id, read_stored
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -99,9 +99,8 @@ class Warehouse:
 
     def published(self) -> dict[str, str]:
         """Table name to location of its latest published version."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
+        log = read_stored(self.spark, f"{self.root}/_commits", _COMMIT_SCHEMA)
+        if log is None:
             return {}
         latest = log.groupBy("table_name").agg(
             F.max_by("location", F.struct("committed_at", "run_id")).alias("location")
@@ -110,9 +109,8 @@ class Warehouse:
 
     def published_runs(self) -> list[str]:
         """Ids of every committed run."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
+        log = read_stored(self.spark, f"{self.root}/_commits", _COMMIT_SCHEMA)
+        if log is None:
             return []
         return [r["run_id"] for r in log.select("run_id").distinct().collect()]
 

@@ -108,3 +108,10 @@ def test_word_shingles(spark):
     df = spark.createDataFrame([("a b c d",), ("a b",), ("x  y z",)], "t string")
     got = [sorted(r["s"]) for r in with_word_shingles(df, F.col("t"), "s").collect()]
     assert got == [["a b c", "b c d"], ["a", "b"], ["x y z"]]
+
+
+def test_ordered_ids_do_not_depend_on_input_order(spark):
+    names = spark.range(500).selectExpr("concat('n', id) AS name")
+    runs = [with_dense_id(names.repartition(n), "row_id", order_by="name").frame for n in (1, 7)]
+    first, second = ({r["name"]: r["row_id"] for r in run.collect()} for run in runs)
+    assert first == second and sorted(first.values()) == list(range(1, 501))

@@ -93,9 +93,7 @@ def test_bounded_global_windows_are_over_small_tables(spark, data_dir):
 
 
 def test_parquet_scans_read_only_needed_columns(spark, data_dir):
-    plan = _plan(jobs.timeline_by_year(spark, f"{data_dir}/sf0.001"))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scans
-    for line in scans:
-        schema = line.split("ReadSchema: ", 1)[1]
-        assert "conditions_raw" not in schema and "intervention_description_raw" not in schema
+    plan = jobs.timeline_by_year(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().collectLeaves()
+    columns = {plan.apply(i).output().apply(j).name() for i in range(plan.size()) for j in range(plan.apply(i).output().size())}
+    key = {"brief_title", "organization_full_name", "start_date_raw"}
+    assert columns == key | {"source_file_name", "row_num"}

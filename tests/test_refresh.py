@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from studyloom.plans.curated import init_tables
 from studyloom.plans.refresh import full_refresh
 from studyloom.sources.warehouse import Warehouse
 
@@ -65,3 +66,18 @@ def test_stopped_refresh_resumes_to_the_clean_result(spark, scratch_dir):
     resumed = full_refresh(spark, exports, wh, resume=True)
     assert resumed == clean
     assert wh.read("studies").count() == clean["studies"]
+
+
+def test_refused_listing_is_not_an_empty_store(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    init_tables(spark, wh)
+    published = wh.published()
+
+    def refuse(*_):
+        raise PermissionError("listing refused")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.read), "parquet", refuse)
+        with pytest.raises(PermissionError):
+            init_tables(spark, wh)
+    assert wh.published() == published

@@ -68,6 +68,9 @@ class Element:
     __slots__ = ("name", "place", "left_out", "article")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
+        if parent and name in INLINE:  # belongs to the block around it
+            self.name, self.place, self.left_out, self.article = name, parent.place, parent.left_out, parent.article
+            return
         words = " ".join("".join(found) for found in _NAMES.findall(attributes)) if "=" in attributes else ""
         self.name = name
         self.place = f"{parent.place if parent else ''}/{name}" + (f".{words}" if words else "")

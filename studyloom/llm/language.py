@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from .words import coded_words, slices
 
 SAMPLE_ROWS = 5_000
-MODEL_GRAMS = 200_000
+MODEL_GRAMS = 100_000
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 MEMO_WORDS = 1_000_000
@@ -44,41 +44,56 @@ def grams(word: str, length: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies by language for words and n-grams."""
+    """Log frequencies by language: ``rows`` maps the grams of each length to rows of ``logs``."""
 
-    def __init__(self, languages: list[str], tables: list[dict[str, np.ndarray]]):
-        self.languages, self.tables = languages, tables
-        self.memo: dict[str, np.ndarray] = {}
+    def __init__(self, languages: list[str], rows: list[dict[str, int]], logs: np.ndarray):
+        self.languages, self.rows, self.logs = languages, rows, logs
+        self.memo: dict[str, int] = {}  # word to its row in scores
+        self.scores = np.zeros((0, len(languages)))
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Sum over the letter runs in ``word``; NaN where there are none."""
-        runs = _LETTERS.findall(word.lower())
-        if not runs:
-            return np.full(len(self.languages), np.nan)
-        return np.sum([self._run_scores(run) for run in runs], axis=0)
-
-    def _run_scores(self, run: str) -> np.ndarray:
+    def _known_rows(self, run: str) -> list[int]:
         for length in (0, *range(LONGEST_GRAM, 0, -1)):
-            table = self.tables[length]
-            known = [table[gram] for gram in grams(run, length) if gram in table]
+            rows = self.rows[length]
+            known = [rows[gram] for gram in grams(run, length) if gram in rows]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
+                return known
+        return []
+
+    def _learn(self, words: list[str]) -> None:
+        """Score new words: the sum over their letter runs, each the mean over its grams.
+
+        A word without letters gets NaN.
+        """
+        owners, rows, shares, silent = [], [], [], []
+        for i, word in enumerate(words):
+            word = word.lower()
+            runs = (word,) if word.isalpha() else _LETTERS.findall(word)
+            if not runs:
+                silent.append(i)
+            for run in runs:
+                known = self._known_rows(run)
+                owners += [i] * len(known)
+                rows += known
+                shares += [1 / len(known)] * len(known) if known else []
+        picked = self.logs[rows] * np.array(shares)[:, None] if rows else np.zeros((0, len(self.languages)))
+        scores = np.stack([np.bincount(owners, column, len(words)) for column in picked.T], axis=1).astype(float)
+        scores[silent] = np.nan
+        self.memo.update(zip(words, range(len(self.scores), len(self.scores) + len(words))))
+        self.scores = np.concatenate([self.scores, scores])
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """(language, share of its likelihood) of each text."""
         distinct, codes, counts = coded_words(texts)
+        if not self.languages:
+            return [UNKNOWN] * len(counts), np.zeros(len(counts))
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        for word in distinct:
-            if word not in self.memo:
-                self.memo[word] = self.word_scores(word)
-        scores = np.array([self.memo[word] for word in distinct]).reshape(len(distinct), -1)[codes]
+            self.scores = self.scores[:0]
+        self._learn([word for word in distinct if word not in self.memo])
+        scores = self.scores[[self.memo[word] for word in distinct]][codes]
         rows = np.repeat(np.arange(len(counts)), counts)
-        lettered = ~np.isnan(scores[:, 0]) if self.languages else np.zeros(len(codes), bool)
+        lettered = ~np.isnan(scores[:, 0])
         some = np.bincount(rows[lettered], minlength=len(counts)) > 0
-        if not self.languages:
-            return [UNKNOWN] * len(counts), np.zeros(len(counts))
         totals = np.stack([np.bincount(rows[lettered], column, len(counts)) for column in scores[lettered].T], axis=1)
         likelihood = np.exp(totals - totals.max(axis=1, keepdims=True))
         best = totals.argmax(axis=1)
@@ -86,7 +101,9 @@ class LanguageModel:
         return [self.languages[b] if s else UNKNOWN for b, s in zip(best, some)], share
 
 
-def learn(labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS, model_grams: int = MODEL_GRAMS) -> LanguageModel:
+def learn(
+    labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS, model_grams: int = MODEL_GRAMS
+) -> LanguageModel:
     """Learn from (doc_id, text, ``label``) rows, about ``sample_rows`` at most."""
     rows = labelled.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     rows = rows.select("doc_id", "text", F.col(label).cast("string").alias("language"))
@@ -128,21 +145,21 @@ def learn(labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS, model
     frequent = by_gram.orderBy(F.desc("total"), "length", "gram").limit(model_grams).collect()
     languages = sorted({language for row in frequent for language in row["by_language"]})
     column = {language: i for i, language in enumerate(languages)}
-    tables: list[dict[str, np.ndarray]] = []
-    for length in range(LONGEST_GRAM + 1):
-        own = [row for row in frequent if row["length"] == length]
-        counts = np.full((len(own), len(languages)), 0.1)
-        for i, row in enumerate(own):
-            for language, n in row["by_language"].items():
-                counts[i, column[language]] += n
-        logs = np.log(counts / counts.sum(axis=0)).astype(np.float32) if own else counts
-        tables.append({row["gram"]: logs[i] for i, row in enumerate(own)})
-    return LanguageModel(languages, tables)
+    rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+    counts = np.full((len(frequent), len(languages)), 0.1)
+    for i, row in enumerate(frequent):
+        rows[row["length"]][row["gram"]] = i
+        for language, n in row["by_language"].items():
+            counts[i, column[language]] += n
+    logs = np.zeros(counts.shape)
+    for own in (list(of_length.values()) for of_length in rows if of_length):
+        logs[own] = np.log(counts[own] / counts[own].sum(axis=0))
+    return LanguageModel(languages, rows, logs)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, language, score) for every text."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.tables))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.rows, model.logs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(*shared.value)

@@ -50,6 +50,8 @@ class PieceTransducer:
         self.weights = {piece: -score for piece, score in scores.items()}
         self.longest = max(map(len, scores), default=1)
         self.memo: dict[str, bytes] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
+        self.inside = {piece[i : i + 2] for piece in scores for i in range(len(piece) - 1)}
         self.spines: dict[str, tuple[list, list]] = {}
         self.unseen = max(self.weights.values(), default=0.0) + 10.0
         if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in scores):
@@ -94,8 +96,30 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def path(self, text: str) -> list[str]:
-        """The pieces on the cheapest path; a character without a piece stands alone."""
+    def _merge_path(self, text: str) -> list[int]:
+        """For each position on the only path of weight nothing, where its last piece starts."""
+        weights, apart, longest = self.weights, self.apart, self.longest
+        back = [0] + [-1] * len(text)
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - longest), end):
+                if back[start] < 0:
+                    continue
+                piece = text[start:end]
+                if piece not in weights and end - start > 1:
+                    continue
+                if start:
+                    pair = text[back[start] : start], piece
+                    free = apart.get(pair)
+                    if free is None:
+                        free = apart[pair] = self._stay_apart(*pair)
+                    if not free:
+                        continue
+                back[end] = start
+                break
+        return back
+
+    def _cheapest_path(self, text: str) -> list[int]:
+        """For each position the start of the last piece on its cheapest path."""
         cost, back = [0.0] + [inf] * len(text), [0] * (len(text) + 1)
         for end in range(1, len(text) + 1):
             for start in range(max(0, end - self.longest), end):
@@ -105,16 +129,13 @@ class PieceTransducer:
                     if end - start > 1:
                         continue
                     weight = self.unseen
-                if cost[start] == inf:
-                    continue
-                if self.merges:
-                    weight = 0.0
-                    if start and not self._stay_apart(text[back[start] : start], piece):
-                        continue
                 if cost[start] + weight < cost[end]:
                     cost[end], back[end] = cost[start] + weight, start
-                    if self.merges:
-                        break
+        return back
+
+    def path(self, text: str) -> list[str]:
+        """The pieces on the shortest path; a character without a piece stands alone."""
+        back = self._merge_path(text) if self.merges else self._cheapest_path(text)
         pieces, end = [], len(text)
         while end:
             pieces.append(text[back[end] : end])
@@ -123,6 +144,8 @@ class PieceTransducer:
 
     def unit_ids(self, text: str) -> bytes:
         """Ids of a stretch that no piece crosses, as little-endian 32-bit numbers."""
+        if len(text) > 1 and text[-2:] not in self.inside:  # as before most final marks
+            return self._remembered(text[:-1]) + self._remembered(text[-1])
         found: list[int] = []
         for piece in self.path(text):
             number = self.ids.get(piece)
@@ -140,6 +163,7 @@ class PieceTransducer:
         distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.memo) > MEMO_UNITS:
             self.memo.clear()
+            self.apart.clear()
         known = [self._remembered(unit) for unit in distinct]
         length = np.fromiter(map(len, known), np.int64, len(known)) // 4
         begin, sizes = np.cumsum(length) - length, length[codes]

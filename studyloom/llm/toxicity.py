@@ -10,7 +10,8 @@ The machine is fitted in one task on a sample of labelled rows of at most about
 ``SAMPLE_ROWS``; scoring reads every text whole.
 
 Defined results: NULL and empty texts get the score of a text without terms; rows whose
-label is NULL teach nothing; without any labelled row every score is 0.5; get equal scores; other columns are ignored.
+label is NULL teach nothing; without any labelled row every score is 0.5; equal texts get
+equal scores; other columns are ignored.
 """
 
 from __future__ import annotations

@@ -28,8 +28,11 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = SLICE_BYTES) ->
 def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(distinct words, the code of every word in text order, word count of each text).
 
-    Words are what lies between spaces and line ends, so some may be empty.
+    Words are what lies between white space of ASCII, so some may be empty.
     """
-    words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    texts = texts.fill_null("")
+    for space in "\n\t\r\v\f":
+        texts = pc.replace_substring(texts, space, " ")
+    words = pc.split_pattern(texts, " ")
     coded = words.flatten().dictionary_encode()
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), pc.list_value_length(words).to_numpy()

@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from .words import slices
 
 SPACE = "▁"
-MEMO_UNITS = 1_200_000
+MEMO_UNITS = 600_000
+SLICE_BYTES = 4_000_000
+DECODED_ROWS = 1_000
 _CUT = "\x00"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 _kept: dict[str, PieceTransducer] = {}  # per worker process, so that tasks share what they learned
@@ -231,7 +233,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = make()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, sizes = transducer.encode(part["text"])
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
@@ -240,6 +242,15 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     return rows.mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
+def spell(ids: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    """The text of each list of ids, without the space that marks its start."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    parts = spelled.take(ids.flatten())
+    lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes, dtype=np.int64)), parts)
+    whole = pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
+    return pa.array([text[1:].decode("utf-8", "replace") for text in whole.to_pylist()], pa.string())
+
+
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids, text): the arcs read backwards, from ids to the text they encode."""
     scores, ids, byte_ids, _ = _read_model(model_file)
@@ -252,11 +263,12 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(spelled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = shared.value.__getitem__
+        spelled = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            texts = [
-                b"".join(map(spell, ids or ()))[1:].decode("utf-8", "replace") for ids in batch["ids"].to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], part["ids"], spell(part["ids"], spelled)], ["doc_id", "ids", "text"]
+                )
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")

@@ -63,72 +63,71 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 # ---------------------------------------------------------------- curated model
 
 
-def build_studies(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Write and return the studies table built from staging under the pipeline rules."""
+def _publish_model(
+    spark: SparkSession, folder: str, warehouse: str | None
+) -> tuple[StudyModel, Warehouse, str, dict[str, str]]:
+    """Publish the whole curated model, so that no stored table keeps ids of an older build.
+
+    Returns the model, its store, the run and each table's location.
+    """
     wh = warehouse_at(spark, warehouse)
-    run = wh.new_run()
-    out = wh.write(staging_model(spark, folder).studies, run, "studies")
-    wh.commit(run, ["studies"])
-    return out
+    model = staging_model(spark, folder)
+    run, _, locations = write_curated(model.staging, wh, created_at=model.created_at, model=model)
+    return model, wh, run, locations
+
+
+def build_studies(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The studies table built from staging under the pipeline rules; publishes the whole model."""
+    _, _, _, locations = _publish_model(spark, folder, warehouse)
+    return spark.read.parquet(locations["studies"])
 
 
 def _dimension(spark: SparkSession, folder: str, field: str, warehouse: str | None) -> DataFrame:
     _, table, _, _, _ = TERM_FIELDS[field]
-    wh = warehouse_at(spark, warehouse)
-    run = wh.new_run()
-    out = wh.write(staging_model(spark, folder).dimension(field), run, table)
-    wh.commit(run, [table])
-    return out
+    _, _, _, locations = _publish_model(spark, folder, warehouse)
+    return spark.read.parquet(locations[table])
 
 
 def dim_conditions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Write and return the conditions dimension: (condition_id, condition_name)."""
+    """The conditions dimension: (condition_id, condition_name); publishes the whole model."""
     return _dimension(spark, folder, "conditions", warehouse)
 
 
 def dim_interventions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Write and return the interventions dimension: (intervention_id, intervention_name)."""
+    """The interventions dimension: (intervention_id, intervention_name); publishes the whole model."""
     return _dimension(spark, folder, "interventions", warehouse)
 
 
 def dim_mesh_terms(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Write and return the subject-heading dimension: (mesh_term_id, mesh_term)."""
+    """The subject-heading dimension: (mesh_term_id, mesh_term); publishes the whole model."""
     return _dimension(spark, folder, "mesh_terms", warehouse)
 
 
 def _bridge(spark: SparkSession, folder: str, field: str, warehouse: str | None) -> DataFrame:
-    _, _, id_col, name, table = TERM_FIELDS[field]
-    wh = warehouse_at(spark, warehouse)
-    run = wh.new_run()
-    wide = wh.write(staging_model(spark, folder).bridge(field), run, f"{table}_named")
-    wh.write(wide.select("study_id", id_col), run, table)
-    wh.commit(run, [table])
-    return wide
+    _, _, _, _, table = TERM_FIELDS[field]
+    model, wh, run, _ = _publish_model(spark, folder, warehouse)
+    return wh.write(model.bridge(field), run, f"{table}_named")
 
 
 def bridge_conditions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Study-condition links with keys, names and ids; stores study_conditions."""
+    """Study-condition links with keys, names and ids; publishes the whole model."""
     return _bridge(spark, folder, "conditions", warehouse)
 
 
 def bridge_interventions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Study-intervention links with keys, names and ids; stores study_interventions."""
+    """Study-intervention links with keys, names and ids; publishes the whole model."""
     return _bridge(spark, folder, "interventions", warehouse)
 
 
 def bridge_mesh_terms(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Study-heading links with keys, names and ids; stores study_mesh_terms."""
+    """Study-heading links with keys, names and ids; publishes the whole model."""
     return _bridge(spark, folder, "mesh_terms", warehouse)
 
 
 def child_outcomes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """One outcome per staging row that carries one, with lineage; stores outcomes."""
-    wh = warehouse_at(spark, warehouse)
-    run = wh.new_run()
-    wide = wh.write(staging_model(spark, folder).outcomes, run, "outcomes_lineage")
-    wh.write(wide.select("outcome_id", "study_id", "outcome_measure"), run, "outcomes")
-    wh.commit(run, ["outcomes"])
-    return wide
+    """One outcome per staging row that carries one, with lineage; publishes the whole model."""
+    model, wh, run, _ = _publish_model(spark, folder, warehouse)
+    return wh.write(model.outcomes, run, "outcomes_lineage")
 
 
 def build_curated_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -93,9 +93,10 @@ def write_curated(
     created_at=None,
     publish: bool = True,
     attempt: str | None = None,
+    model: StudyModel | None = None,
 ) -> tuple[str, dict[str, int], dict[str, str]]:
     """Write the eight curated tables built from ``staging`` into one run, check them and
-    publish them together.
+    publish them together.  ``model`` is the model of ``staging``, if the caller has one.
 
     Returns the run id, each table's row count and each table's written location.  Any failure, including an impossible
     start date on a surviving study or a failed integrity check, raises before the commit,
@@ -103,7 +104,7 @@ def write_curated(
     """
     created_at = created_at or utc_now()
     run_id = run_id or warehouse.new_run()
-    model = StudyModel(staging, created_at=created_at)
+    model = model or StudyModel(staging, created_at=created_at)
     frames = model.curated_tables()
     results = run_parallel(
         {

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,26 +34,35 @@ SAMPLE_ROWS = 20_000
 LEAST_SURPRISE = 4.0  # standard errors between a term's toxic rows and its expected ones
 LEAST_STEPS = 1500
 BATCH_ROWS = 256
+SLICE_BYTES = 4_000_000
+REMEMBERED_WORDS = 1 << 17
 
 
-def term_features(word: str) -> list[int]:
+@lru_cache(REMEMBERED_WORDS)
+def term_features(word: str) -> tuple[int, ...]:
     """Feature numbers of a word: itself without outer punctuation, and its first letters."""
     plain = word.lower().strip(".,;:!?\"'()[]{}|*#%&$-_\t\r")
     if not plain:
-        return []
+        return ()
     terms = [plain + "$", *(plain[:n] for n in PREFIXES if len(plain) >= n)]
-    return [zlib.crc32(term.encode("utf-8", "surrogatepass")) % FEATURES for term in terms]
+    return tuple(zlib.crc32(term.encode("utf-8", "surrogatepass")) % FEATURES for term in terms)
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(feature numbers of all texts on end, number of features of each text)."""
+def text_features(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(feature numbers of all texts on end, number of features of each text).
+
+    ``used`` tells for each feature whether to return it; without it all are returned.
+    """
     distinct, codes, counts = coded_words(texts)
     known = [term_features(word) for word in distinct]
     width = max(map(len, known), default=0)
     table = np.full((len(known), max(width, 1)), -1, np.int64)
     for i, features in enumerate(known):
         table[i, : len(features)] = features
-    rows = np.repeat(np.arange(len(counts)), counts)
+    if used is not None:
+        table[~used[table]] = -1
+    some = (table >= 0).any(axis=1)[codes]
+    rows, codes = np.repeat(np.arange(len(counts)), counts)[some], codes[some]
     once = np.unique(rows * len(known) + codes)  # each distinct word of a text once
     rows, codes = np.divmod(once, max(len(known), 1))
     pairs = rows[:, None] * FEATURES + table[codes]
@@ -129,7 +139,7 @@ def learn(labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> Fa
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 features, sizes = text_features(part["text"])
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), features.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([lists, part["label"]], ["features", "label"])
@@ -152,9 +162,10 @@ def score(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = FactorizationMachine(*shared.value)
+        used = machine.table.any(axis=1)  # the others add nothing to a score
         for batch in batches:
-            for part in slices(batch, "text"):
-                margins = machine.margins(*text_features(part["text"]))
+            for part in slices(batch, "text", SLICE_BYTES):
+                margins = machine.margins(*text_features(part["text"], used))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(margins, -500, 500))))], ["doc_id", "score"]
                 )

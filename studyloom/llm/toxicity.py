@@ -142,16 +142,20 @@ def learn(labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> Fa
             for part in slices(batch, "text", SLICE_BYTES):
                 features, sizes = text_features(part["text"])
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), features.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([lists, part["label"]], ["features", "label"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, part["label"]], ["doc_id", "features", "label"])
+
+    kinds = {"doc_id": pa.int64(), "features": pa.list_(pa.int32()), "label": pa.float64()}
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema({"features": pa.list_(pa.int32()), "label": pa.float64()}))
+        table = pa.Table.from_batches(batches, pa.schema(kinds)).sort_by("doc_id")  # the same model each time
         lists = table["features"].combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy())
         machine = FactorizationMachine.fit(lists.flatten().to_numpy().astype(np.int64), sizes, table["label"].to_numpy())
         yield pa.RecordBatch.from_pydict({"bias": [machine.bias], "weights": [machine.table.tobytes()]})
 
-    features = sample.select("text", "label").mapInArrow(featurize, "features array<int>, label double")
+    features = sample.select(F.col("doc_id").cast("bigint"), "text", "label").mapInArrow(
+        featurize, "doc_id bigint, features array<int>, label double"
+    )
     fitted = features.repartition(1).mapInArrow(fit, "bias double, weights binary").first()
     return FactorizationMachine(fitted["bias"], np.frombuffer(fitted["weights"], np.float32).reshape(FEATURES, -1))
 

@@ -523,6 +523,17 @@ def mesh_term_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     return learning.mesh_term_suggestion(staging_model(spark, folder))
 
 
+def mesh_term_suggestion_quality(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Heading suggestions for studies whose headings are hidden; the share of right ones
+    is published beside them as ``heading_suggestion_shares``."""
+    found, shares = learning.heading_suggestion_quality(read_table(spark, folder, "indexed_studies"))
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    written = _write_all(wh, run, {"heading_suggestions": found, "heading_suggestion_shares": shares})
+    wh.commit(run, list(written))
+    return written["heading_suggestions"]
+
+
 # ---------------------------------------------------------------- incremental model
 
 

@@ -28,21 +28,17 @@ ID_PARTITIONS = 32
 class DenseIds:
     frame: DataFrame
     rows: int
-    text_bytes: int
 
 
 def with_dense_id(
     df: DataFrame,
     id_col: str,
     deterministic: bool = False,
-    size_of: str | None = None,
     order_by: str | None = None,
 ) -> DenseIds:
-    """Return ``df`` with a dense ``id_col`` from 1, its row count and text size.
+    """Return ``df`` with a dense ``id_col`` from 1 and its row count.
 
-    ``size_of`` names a string column whose total length is measured in the same pass,
-    so a caller can decide whether the result is small enough to broadcast.  With
-    ``order_by``, a column of distinct values, equal input gets equal ids in every run,
+    With ``order_by``, a column of distinct values, equal input gets equal ids in every run,
     in whatever order executors deliver it.
     """
     if order_by:
@@ -52,10 +48,9 @@ def with_dense_id(
     mid = F.monotonically_increasing_id()
     tagged = base.withColumn("_mid", mid)
     part = F.shiftright(F.col("_mid"), 33)
-    size_expr = F.sum(F.length(size_of)) if size_of else F.lit(0)
     counts = (
         tagged.groupBy(part.alias("_part"))
-        .agg(F.count(F.lit(1)).alias("_n"), size_expr.alias("_bytes"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .collect()
     )
     counts.sort(key=lambda r: r["_part"])
@@ -63,7 +58,6 @@ def with_dense_id(
     for r in counts:
         offsets.append((int(r["_part"]), running))
         running += int(r["_n"])
-    text_bytes = sum(int(r["_bytes"] or 0) for r in counts)
     offset_df = spark.createDataFrame(offsets, "_part long, _offset long")
     framed = (
         tagged.join(F.broadcast(offset_df), part == F.col("_part"))
@@ -71,5 +65,5 @@ def with_dense_id(
         .drop("_mid", "_part", "_offset")
     )
     cols = [id_col] + [c for c in framed.columns if c != id_col]
-    return DenseIds(framed.select(*cols), running, text_bytes)
+    return DenseIds(framed.select(*cols), running)
 

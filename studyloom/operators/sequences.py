@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 
 def with_neighbours(
     df: DataFrame,
@@ -29,6 +31,7 @@ def with_neighbours(
     ``bucket`` must be a non-decreasing function of the order (for example the date of
     an order timestamp).
     """
+    df = reliable_checkpoint(df)  # read twice below
     cols = list(dict.fromkeys([*order, *carry]))
     rows = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(*order)

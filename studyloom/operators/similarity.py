@@ -1,26 +1,19 @@
-"""Near-duplicate detection on token sets: MinHash signatures with banding (LSH), then
-exact Jaccard verification of every candidate pair.
+"""Similarity join on token sets: every pair above a Jaccard threshold, exactly.
 
-Each set gets ``bands * rows`` min-hashes, computed with built-in ``xxhash64`` over the
-set's tokens (Catalyst higher-order functions, no Python).  Two sets become candidates
-when all ``rows`` hashes of some band agree; with Jaccard similarity s that happens with
-probability 1 - (1 - s^rows)^bands.  The defaults (10 bands of 5) find a pair at 0.8
-with probability 0.98 and a pair at 0.3 with only 0.02, so the candidate set stays close
-to the answer.  Identical sets are grouped first, so a repeated title is hashed and
-joined once, and candidates are verified on the real token sets, so every reported
-similarity is exact and no pair under the threshold is reported.
+Two sets can only be that similar if they share one of their rarest tokens (Bayardo, Ma
+and Srikant, "Scaling up all pairs similarity search", 2007).  So each set is joined on a
+short prefix of its tokens, rarest first, and common tokens, such as the words of a title
+template, rarely bring sets together.  Sizes and token places rule out most of the rest
+before the sets themselves are compared.  Identical sets are grouped first and joined once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 
-DEFAULT_BANDS = 10
-DEFAULT_ROWS = 5
-
 
 def with_word_shingles(df: DataFrame, text: Column, out: str, size: int = 3) -> DataFrame:
     """``df`` with ``out``: the distinct runs of ``size`` consecutive words of ``text``
@@ -49,8 +42,6 @@ def similar_pairs(
     id_col: str,
     set_col: str,
     threshold: float,
-    bands: int = DEFAULT_BANDS,
-    rows: int = DEFAULT_ROWS,
 ) -> DataFrame:
     """Pairs (id_a < id_b) whose token sets have Jaccard similarity >= ``threshold``.
 
@@ -61,26 +52,22 @@ def similar_pairs(
     groups = reliable_checkpoint(sets.groupBy("_set").agg(F.min(id_col).alias("_gid")))
     members = sets.join(groups, "_set").select(id_col, "_gid")
 
-    # Min-hashes as plain aggregates over (set, token) rows: generated code, combined
-    # map-side, no per-row lambdas.
-    tokens = groups.select("_gid", F.explode("_set").alias("_t"))
-    signature = tokens.groupBy("_gid").agg(
-        *[F.min(F.xxhash64(F.lit(seed), F.col("_t"))).alias(f"_h{seed}") for seed in range(bands * rows)]
-    )
-    band_keys = F.array(
-        *[
-            F.struct(
-                F.lit(b).alias("band"),
-                F.xxhash64(*[F.col(f"_h{i}") for i in range(b * rows, (b + 1) * rows)]).alias("bucket"),
-            )
-            for b in range(bands)
-        ]
+    tokens = groups.select("_gid", F.size("_set").alias("_n"), F.explode("_set").alias("_t"))
+    rarity = tokens.groupBy("_t").agg(F.count(F.lit(1)).alias("_f"))
+    rarest_first = Window.partitionBy("_gid").orderBy("_f", "_t")
+    least_shared = F.ceil(F.col("_n") * threshold - 1e-9)
+    prefixes = reliable_checkpoint(
+        tokens.join(rarity, "_t")
+        .withColumn("_at", F.row_number().over(rarest_first))
+        .where(F.col("_at") <= F.col("_n") - least_shared + 1)
+        .select("_t", "_gid", "_n", "_at")
     )
-    signed = signature.select("_gid", F.explode(band_keys).alias("_b"))
-    left = signed.select("_gid", "_b")
-    right = signed.select(F.col("_gid").alias("_gid2"), F.col("_b").alias("_b2"))
+    other = prefixes.select("_t", *[F.col(c).alias(f"{c}2") for c in ("_gid", "_n", "_at")])
+    most_shared = F.least("_at", "_at2") + F.least(F.col("_n") - F.col("_at"), F.col("_n2") - F.col("_at2"))
     candidates = (
-        left.join(right, (F.col("_b") == F.col("_b2")) & (F.col("_gid") < F.col("_gid2")))
+        prefixes.join(other, "_t")
+        .where(F.col("_gid") < F.col("_gid2"))
+        .where(most_shared >= (F.col("_n") + F.col("_n2")) * (threshold / (1 + threshold)) - 1e-9)
         .select("_gid", "_gid2")
         .distinct()
     )

@@ -189,15 +189,10 @@ def apply_changes(studies: DataFrame, changes: DataFrame, as_of: _dt.datetime |
         events = events.where((F.col("changed_at") <= limit) & (F.col("received_at") <= limit))
     upsert = F.col("action_code") == "UPSERT"
     order = F.struct(*EVENT_ORDER)
-    deletes = events.where(F.col("action_code") == "DELETE").groupBy(KEY).agg(
-        F.min(order).alias("_deleted_at")
-    )
-    live = events.join(deletes, KEY, "left").where(
-        F.col("_deleted_at").isNull() | (order < F.col("_deleted_at"))
-    )
+    deletes = events.where(F.col("action_code") == "DELETE").select(KEY).distinct()
     sets_status = upsert & F.col("overall_status").isNotNull()
     sets_phase = upsert & F.col("phases_raw").isNotNull()
-    per_key = live.groupBy(KEY).agg(
+    per_key = events.groupBy(KEY).agg(
         F.max_by(F.struct(category_code("overall_status").alias("v")), F.when(sets_status, order)).alias("_s"),
         F.max(F.when(sets_status, order)).alias("_s_at"),
         F.max_by(F.struct(category_code("phases_raw").alias("v")), F.when(sets_phase, order)).alias("_p"),

@@ -17,14 +17,12 @@ from ..functions.cleaning import (
 )
 from ..functions.dates import file_delivery_date, pipeline_date_parts
 from ..schemas import TEXT_COLUMNS
+from ..session import reliable_checkpoint
 from ..sources.staging import distinct_rows
 from .model import KEY, StudyModel
 
 ROW_ID = ["source_file_name", "row_num"]
 
-# Code lists larger than this are not inlined into expressions.
-MAX_INLINE_CODES = 10_000
-
 # Category columns checked against a code domain: (staging column, domain).
 CHECKED_DOMAINS = [
     ("overall_status", "overall_status"),
@@ -37,23 +35,8 @@ CHECKED_DOMAINS = [
 LONG_TITLE_CHARS = 300
 
 
-def code_lists(code_domains: DataFrame) -> dict[str, list[str]]:
-    """Valid codes per domain, from the small reference table of code lists.
-
-    The table is a fixed reference list; its size is checked before it is inlined.
-    """
-    rows = code_domains.select("domain", "code").limit(MAX_INLINE_CODES + 1).collect()
-    if len(rows) > MAX_INLINE_CODES:
-        raise ValueError("code_domains is too large to inline; join it instead")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["domain"], []).append(r["code"])
-    return out
-
-
 def _parts(c, strip_pattern: str) -> F.Column:
-    parts = F.transform(F.split(c, ","), lambda p: F.regexp_replace(p, strip_pattern, ""))
-    return F.filter(parts, lambda p: p != "")
+    return F.transform(F.split(c, ","), lambda p: F.regexp_replace(p, strip_pattern, ""))
 
 
 def validate_and_quarantine(staging: DataFrame, code_domains: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +45,6 @@ def validate_and_quarantine(staging: DataFrame, code_domains: DataFrame) -> tupl
     Returns (violations, passed): one violation per (row, broken rule) with the raw
     value checked, and the staging rows that broke no rule, unchanged.
     """
-    codes = code_lists(code_domains)
     rows = distinct_rows(staging)
     matched, date, _ = pipeline_date_parts("start_date_raw")
     title = F.trim("brief_title")
@@ -75,25 +57,26 @@ def validate_and_quarantine(staging: DataFrame, code_domains: DataFrame) -> tupl
         ),
         ("bad_start_date", ~is_placeholder("start_date_raw") & date.isNull(), F.col("start_date_raw")),
     ]
+    coded = []
     for column, domain in CHECKED_DOMAINS:
         code = category_code(column)
-        valid = codes.get(domain, [])
-        checks.append((f"bad_{domain}", code.isNotNull() & ~code.isin(*valid), F.col(column)))
+        coded.append((f"bad_{domain}", domain, column, F.when(code.isNotNull(), F.array(code))))
     phase_parts = _parts(category_code("phases_raw"), r"^[_ ]+|[_ ]+$")
-    checks.append(
-        (
-            "bad_phase",
-            F.exists(phase_parts, lambda p: ~p.isin(*codes.get("phase", []))),
-            F.col("phases_raw"),
-        )
-    )
+    coded.append(("bad_phase", "phase", "phases_raw", phase_parts))
     age_parts = _parts(placeholder_to_null("standard_age_raw"), r"^ +| +$")
-    checks.append(
-        (
-            "bad_standard_age",
-            F.exists(age_parts, lambda p: ~p.isin(*codes.get("standard_age", []))),
-            F.col("standard_age_raw"),
-        )
+    coded.append(("bad_standard_age", "standard_age", "standard_age_raw", age_parts))
+    used = F.array(
+        *[
+            F.struct(F.lit(rule).alias("rule"), F.lit(domain).alias("domain"), F.col(raw).alias("raw_value"), parts.alias("codes"))
+            for rule, domain, raw, parts in coded
+        ]
+    )
+    unknown = (
+        rows.select(*ROW_ID, F.explode(used).alias("u"))
+        .select(*ROW_ID, "u.rule", "u.domain", "u.raw_value", F.explode("u.codes").alias("code"))
+        .join(code_domains.select("domain", "code"), ["domain", "code"], "left_anti")
+        .select(*ROW_ID, "rule", "raw_value")
+        .distinct()
     )
     flagged = F.filter(
         F.array(
@@ -104,11 +87,9 @@ def validate_and_quarantine(staging: DataFrame, code_domains: DataFrame) -> tupl
         ),
         lambda x: x.isNotNull(),
     )
-    tagged = rows.withColumn("_violations", flagged)
-    violations = tagged.select(*ROW_ID, F.explode("_violations").alias("v")).select(
-        *ROW_ID, "v.rule", "v.raw_value"
-    )
-    passed = tagged.where(F.size("_violations") == 0).drop("_violations")
+    malformed = rows.select(*ROW_ID, F.explode(flagged).alias("v")).select(*ROW_ID, "v.rule", "v.raw_value")
+    violations = reliable_checkpoint(malformed.unionByName(unknown))
+    passed = rows.join(violations.select(*ROW_ID), ROW_ID, "left_anti").select(*rows.columns)
     return violations, passed
 
 

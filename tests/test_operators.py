@@ -99,9 +99,8 @@ def test_similar_pairs_exact_scores_and_recall(spark):
         if _jaccard(sets[a], sets[b]) >= 0.8
     }
     got = {(r["id_a"], r["id_b"]): r["jaccard"] for r in similar_pairs(df, "id", "s", 0.8).collect()}
-    assert all(abs(got[p] - truth[p]) < 1e-12 for p in got if p in truth)
-    assert set(got) <= set(truth)
-    assert len(set(got) & set(truth)) >= 0.95 * len(truth)
+    assert set(got) == set(truth)
+    assert all(abs(got[p] - truth[p]) < 1e-12 for p in got)
 
 
 def test_word_shingles(spark):

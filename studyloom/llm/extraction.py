@@ -5,11 +5,12 @@ structured data from web pages" (2003), a token is an element at its place in th
 tree, its occurrence vector counts it on every page of the host, and tokens with equal
 vectors form a class.  Classes found on enough pages are valid; nested by the places of
 their elements they are the template, and what it leaves open are its slots.  A slot that
-holds the same text on every page belongs to the template.  The others are content, of
-which the article is what an ``article`` or ``main`` element holds or, on hosts without
-one, what the template element with most of the running text holds.  Menus, headers,
-footers, sidebars, notices, adverts, forms, comments, scripts and styles are left out by
-their element or by the words in its class or id.
+holds the same text on every page belongs to the template, also inside an article.  The
+others are content, of which the article is what an ``article`` or ``main`` element holds
+or, on pages without one, what the container with most of the page's running text holds.
+Each class stands for a page layout and names its own container.  Menus, headers, footers,
+sidebars, notices, adverts, forms, comments, scripts and styles are left out by their
+element or by its class or id.
 
 Vectors are compared by sums of hashes, which are added up before the shuffle, so a host
 with a large share of all pages costs no more per page than any other.
@@ -58,6 +59,8 @@ LEFT_OUT_NAMES = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = frozenset(("article", "main"))
+# Parts of an article, which never hold all of it.
+PARTS = frozenset("blockquote details dl figure li ol p table tbody tfoot thead tr ul".split())
 # An element of these closes an open one of the same kind.
 CLOSES = {name: name for name in ("p", "li", "tr", "option")} | {"td": "td", "th": "th", "dt": "dt", "dd": "dd"}
 LEAST_PAGES = 2
@@ -143,11 +146,25 @@ def _hash(*parts: object) -> int:
     return xxhash.xxh64_intdigest("\n".join(map(str, parts)).encode("utf-8", "surrogatepass")) >> 1
 
 
-_TOKENS = "host string, place string, pages bigint, vector decimal(38,0), chars bigint, low bigint, high bigint"
+NO_TEXT = _hash()
+_TOKENS = "host string, place string, pages bigint, vector decimal(38,0), leads bigint, low bigint, high bigint"
+
+
+def _held(sizes: dict[str, int]) -> dict[str, int]:
+    """The running text in each place and all places inside it."""
+    held: dict[str, int] = defaultdict(int)
+    for place, size in sizes.items():
+        while size and place:
+            held[place] += size
+            place = place.rpartition("/")[0]
+    return held
 
 
 def host_tokens(pages: DataFrame) -> DataFrame:
-    """Tokens of each host: on how many pages, a hash of the occurrence vector, and the text held."""
+    """Tokens of each host: on how many pages, a hash of the occurrence vector, and hashes of the text held.
+
+    ``leads`` counts the pages on which the token occurs once and holds over half of the running text.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,72 +176,84 @@ def host_tokens(pages: DataFrame) -> DataFrame:
                     if text and not element.left_out:
                         texts[element.place].append(text)
                         sizes[element.place] += 0 if link else len(text)
+                held, total = _held(sizes), sum(sizes.values())
                 for place, n in times.items():
                     content = _hash(*texts[place])
                     own = seen.setdefault((host, place), [0, 0, 0, content, content])
                     own[0] += 1
                     own[1] += _hash(page_id, n)
-                    own[2] += sizes[place]
+                    own[2] += n == 1 and held.get(place, 0) * 2 > total
                     own[3], own[4] = min(own[3], content), max(own[4], content)
             rows = [(*key, *values) for key, values in seen.items()]
             columns = list(zip(*rows)) or [()] * 7
             kinds = [pa.string(), pa.string(), pa.int64(), pa.decimal128(38, 0), *[pa.int64()] * 3]
-            names = ["host", "place", "pages", "vector", "chars", "low", "high"]
+            names = ["host", "place", "pages", "vector", "leads", "low", "high"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     partial = pages.select("page_id", "host", "html").mapInArrow(count, _TOKENS)
-    sums = [F.sum(name).cast("decimal(38,0)" if name == "vector" else "bigint").alias(name) for name in ("pages", "vector", "chars")]
+    sums = [F.sum(name).cast("decimal(38,0)" if name == "vector" else "bigint").alias(name) for name in ("pages", "vector", "leads")]
     return partial.groupBy("host", "place").agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def deduce_template(tokens: list[dict]) -> tuple[list[str], str]:
-    """(places whose text belongs to the template, the place that holds the running text).
+def deduce_template(tokens: list[dict]) -> tuple[list[str], list[str]]:
+    """(places whose text belongs to the template, the container of the running text in each layout).
 
     ``tokens`` are the valid tokens of one host.
     """
-    classes: dict[tuple, list[dict]] = defaultdict(list)
+    fixed = [t["place"] for t in tokens if t["pages"] >= LEAST_PAGES and t["low"] == t["high"] != NO_TEXT]
+    left = set(fixed)
+    kinds: dict[str, set[str]] = defaultdict(set)
     for token in tokens:
-        classes[token["pages"], token["vector"]].append(token)
-    fixed = [t["place"] for t in tokens if t["pages"] >= LEAST_PAGES and t["low"] == t["high"] and t["chars"]]
-    # Nest the classes: each one's place is where all its elements meet.
-    held: dict[str, int] = defaultdict(int)
+        if token["high"] != NO_TEXT and token["place"] not in left:
+            outer, _, name = token["place"].rpartition("/")
+            while outer:
+                kinds[outer].add(name.partition(".")[0])
+                outer = outer.rpartition("/")[0]
+    # Tokens of a class are on the same pages; the deepest that leads there holds the article.
+    holders: dict[tuple, str] = {}
     for token in tokens:
-        if token["place"] in fixed:
-            continue
-        place = token["place"]
-        while place:
-            held[place] += token["chars"]
-            place = place.rpartition("/")[0]
-    roots = {min((t["place"] for t in members), key=len) for members in classes.values()}
-    total = max(held.values(), default=0)
-    holders = [place for place in roots if total and held[place] * 2 > total]
-    return fixed, max(holders, key=lambda place: (place.count("/"), place), default="")
+        place, layout = token["place"], (token["pages"], token["vector"])
+        if token["leads"] * 2 > token["pages"] and len(kinds[place]) > 1 and _name(place) not in PARTS:
+            holders[layout] = max(holders.get(layout, ""), place, key=lambda p: (p.count("/"), p))
+    return fixed, sorted(holders.values())
+
+
+def _name(place: str) -> str:
+    return place.rpartition("/")[2].partition(".")[0]
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed, holder) for each host: what ``deduce_template`` finds in its valid tokens."""
+    """(host, fixed, holders) for each host: what ``deduce_template`` finds in its valid tokens."""
     tokens = host_tokens(pages)
     size = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"))
     valid = tokens.join(size, "host").where(F.col("pages") >= F.col("host_pages") * LEAST_SHARE)
 
     def deduce(key: tuple, members: pa.Table) -> pa.Table:
-        fixed, holder = deduce_template(members.to_pylist())
-        return pa.table({"host": [key[0]], "fixed": pa.array([fixed], pa.list_(pa.string())), "holder": [holder]})
+        fixed, holders = (pa.array([places], pa.list_(pa.string())) for places in deduce_template(members.to_pylist()))
+        return pa.table({"host": [key[0]], "fixed": fixed, "holders": holders})
 
-    return valid.groupBy("host").applyInArrow(deduce, "host string, fixed array<string>, holder string")
+    return valid.groupBy("host").applyInArrow(deduce, "host string, fixed array<string>, holders array<string>")
 
 
-def main_text(page: str, fixed: list[str], holder: str) -> str:
+def main_text(page: str, fixed: list[str], holders: list[str]) -> str:
     """The slots of the article, one line for each block."""
     found = [(element, text, link) for element, text, link in blocks(page) if text and not element.left_out]
-    article = [text for element, text, _ in found if element.article]
-    if not article:
-        article = [
-            text
-            for element, text, link in found
-            if not link and element.place not in fixed and f"{element.place}/".startswith(f"{holder}/" if holder else "")
-        ]
-    return "\n".join(article)
+    # An article's own title may be shared by a few pages.
+    slots = [(e, text, link) for e, text, link in found if e.place not in fixed or e.article and _name(e.place) == "h1"]
+    if any(element.article for element, _, _ in found):
+        return "\n".join(text for element, text, _ in slots if element.article)
+    sizes: dict[str, int] = defaultdict(int)
+    for element, text, link in slots:
+        sizes[element.place] += 0 if link else len(text)
+    held, total = _held(sizes), sum(sizes.values())
+    holder = max((h for h in holders if held.get(h, 0) * 2 > total), key=lambda h: h.count("/"), default="")
+    whole = _name(holder) in ("", "html", "body")  # blocks of links alone are menus there
+
+    def belongs(place: str) -> bool:
+        outer = place.rpartition("/")[0]
+        return f"{place}/".startswith(f"{holder}/") or _name(place) == "h1" and f"{holder}/".startswith(f"{outer}/")
+
+    return "\n".join(text for element, text, link in slots if not (whole and link) and (not holder or belongs(element.place)))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -238,8 +267,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[name].to_pylist() for name in ("html", "fixed", "holder"))
-            texts = [main_text(page, fixed or [], holder or "") for page, fixed, holder in zip(*columns)]
+            columns = (batch[name].to_pylist() for name in ("html", "fixed", "holders"))
+            texts = [main_text(page, fixed or [], holders or []) for page, fixed, holders in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return rows.join(templates(rows), "host", "left").mapInArrow(run, "page_id bigint, url string, text string")

@@ -5,8 +5,9 @@ structured data from web pages" (2003), a token is an element at its place in th
 tree, its occurrence vector counts it on every page of the host, and tokens with equal
 vectors form a class.  Classes found on enough pages are valid; nested by the places of
 their elements they are the template, and what it leaves open are its slots.  A slot that
-holds the same text on every page belongs to the template, also inside an article.  The
-others are content, of which the article is what an ``article`` or ``main`` element holds
+holds the same text on every page belongs to the template, also inside an article, if the
+rest of these pages differs; copies of one page say nothing about a template.  The others
+are content, of which the article is what an ``article`` or ``main`` element holds
 or, on pages without one, what the container with most of the page's running text holds.
 Each class stands for a page layout and names its own container.  Menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts and styles are left out by their
@@ -63,7 +64,6 @@ ARTICLE = frozenset(("article", "main"))
 PARTS = frozenset("blockquote details dl figure li ol p table tbody tfoot thead tr ul".split())
 # An element of these closes an open one of the same kind.
 CLOSES = {name: name for name in ("p", "li", "tr", "option")} | {"td": "td", "th": "th", "dt": "dt", "dd": "dd"}
-LEAST_PAGES = 2
 LEAST_SHARE = 0.1  # of a host's pages that must hold a template token
 
 
@@ -147,7 +147,10 @@ def _hash(*parts: object) -> int:
 
 
 NO_TEXT = _hash()
-_TOKENS = "host string, place string, pages bigint, vector decimal(38,0), leads bigint, low bigint, high bigint"
+_TOKENS = (
+    "host string, place string, pages bigint, vector decimal(38,0), leads bigint, low bigint, high bigint, "
+    "rest_low bigint, rest_high bigint"
+)
 
 
 def _held(sizes: dict[str, int]) -> dict[str, int]:
@@ -163,7 +166,8 @@ def _held(sizes: dict[str, int]) -> dict[str, int]:
 def host_tokens(pages: DataFrame) -> DataFrame:
     """Tokens of each host: on how many pages, a hash of the occurrence vector, and hashes of the text held.
 
-    ``leads`` counts the pages on which the token occurs once and holds over half of the running text.
+    ``leads`` counts the pages on which the token occurs once and holds over half of the running text;
+    ``rest_low`` and ``rest_high`` are the least and greatest hash of the text elsewhere on these pages.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,22 +181,27 @@ def host_tokens(pages: DataFrame) -> DataFrame:
                         texts[element.place].append(text)
                         sizes[element.place] += 0 if link else len(text)
                 held, total = _held(sizes), sum(sizes.values())
+                contents = {place: _hash(*texts[place]) if place in texts else NO_TEXT for place in times}
+                marks = {place: _hash(place, content) for place, content in contents.items() if content != NO_TEXT}
+                everything = sum(marks.values())
                 for place, n in times.items():
-                    content = _hash(*texts[place])
-                    own = seen.setdefault((host, place), [0, 0, 0, content, content])
+                    content, rest = contents[place], (everything - marks.get(place, 0)) % 2**63
+                    own = seen.setdefault((host, place), [0, 0, 0, content, content, rest, rest])
                     own[0] += 1
                     own[1] += _hash(page_id, n)
                     own[2] += n == 1 and held.get(place, 0) * 2 > total
                     own[3], own[4] = min(own[3], content), max(own[4], content)
+                    own[5], own[6] = min(own[5], rest), max(own[6], rest)
             rows = [(*key, *values) for key, values in seen.items()]
-            columns = list(zip(*rows)) or [()] * 7
-            kinds = [pa.string(), pa.string(), pa.int64(), pa.decimal128(38, 0), *[pa.int64()] * 3]
-            names = ["host", "place", "pages", "vector", "leads", "low", "high"]
+            columns = list(zip(*rows)) or [()] * 9
+            kinds = [pa.string(), pa.string(), pa.int64(), pa.decimal128(38, 0), *[pa.int64()] * 5]
+            names = ["host", "place", "pages", "vector", "leads", "low", "high", "rest_low", "rest_high"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     partial = pages.select("page_id", "host", "html").mapInArrow(count, _TOKENS)
     sums = [F.sum(name).cast("decimal(38,0)" if name == "vector" else "bigint").alias(name) for name in ("pages", "vector", "leads")]
-    return partial.groupBy("host", "place").agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"))
+    bounds = [least(name).alias(name) for name, least in (("low", F.min), ("high", F.max), ("rest_low", F.min), ("rest_high", F.max))]
+    return partial.groupBy("host", "place").agg(*sums, *bounds)
 
 
 def deduce_template(tokens: list[dict]) -> tuple[list[str], list[str]]:
@@ -200,7 +209,7 @@ def deduce_template(tokens: list[dict]) -> tuple[list[str], list[str]]:
 
     ``tokens`` are the valid tokens of one host.
     """
-    fixed = [t["place"] for t in tokens if t["pages"] >= LEAST_PAGES and t["low"] == t["high"] != NO_TEXT]
+    fixed = [t["place"] for t in tokens if t["low"] == t["high"] != NO_TEXT and t["rest_low"] != t["rest_high"]]
     left = set(fixed)
     kinds: dict[str, set[str]] = defaultdict(set)
     for token in tokens:

@@ -11,7 +11,7 @@ are content, of which the article is what an ``article`` or ``main`` element hol
 or, on pages without one, what the container with most of the page's running text holds.
 Each class stands for a page layout and names its own container.  Menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts and styles are left out by their
-element or by its class or id.
+element or by its class or id, but never what holds the article because of its class.
 
 Vectors are compared by sums of hashes, which are added up before the shuffle, so a host
 with a large share of all pages costs no more per page than any other.
@@ -45,6 +45,7 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_ARTICLE_PLACE = re.compile(r".*/(?:(?:article|main)(?:\.[^/]*)?|[^/.]+\.(?:main|articleBody))(?=/|$)", re.DOTALL)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -52,14 +53,19 @@ INLINE = frozenset(
     "time tt u var wbr".split()
 )
 LEFT_OUT = frozenset("head title nav header footer aside form button dialog menu".split())
-# Words in a class, id or role that name a part around the article.
+# Whole classes, ids and roles that name a part around the article.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|newsletter|"
-    r"notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
-    r"widget|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:^|\s)(?:ads?|advert\w*|(?:ad|advert)[_-](?:banner|box|container|slot|unit|wrapper)|banner|breadcrumbs?|"
+    r"comments?(?:[_-](?:area|form|list|section|wrapper))?|comment-respond|disqus(?:_thread)?|"
+    r"cookies?(?:[_-](?:banner|bar|consent|message|notice|popup))?|consent|notices?|popup|promo\w*|sponsor\w*|"
+    r"(?:(?:main|page|site)[_-])?(?:footer|menu|nav|navbar|navigation|sidebar)|nav[_-](?:bar|links|menu)|pagination|toolbar|"
+    r"newsletter(?:[_-](?:box|form|signup))?|subscribe|related(?:[_-](?:articles|content|links|posts|stories))?|repl(?:y|ies)|"
+    r"shar(?:e|ing)(?:[_-](?:bar|buttons|links))?|social(?:[_-](?:icons|links|media|share))?|widget(?:[_-]area)?|"
+    r"complementary|contentinfo)(?:$|\s)",
     re.IGNORECASE,
 )
 ARTICLE = frozenset(("article", "main"))
+NEVER_LEFT_OUT = ARTICLE | {"html", "body"}  # because of a class
 # Parts of an article, which never hold all of it.
 PARTS = frozenset("blockquote details dl figure li ol p table tbody tfoot thead tr ul".split())
 # An element of these closes an open one of the same kind.
@@ -70,24 +76,45 @@ LEAST_SHARE = 0.1  # of a host's pages that must hold a template token
 class Element:
     __slots__ = ("name", "place", "left_out", "article")
 
-    def __init__(self, name: str, attributes: str, parent: Element | None):
+    def __init__(self, name: str, attributes: str, parent: Element | None, kept: str = ""):
+        """``kept`` is a place; what holds it is not left out because of a class."""
         if parent and name in INLINE:  # belongs to the block around it
             self.name, self.place, self.left_out, self.article = name, parent.place, parent.left_out, parent.article
             return
         words = " ".join("".join(found) for found in _NAMES.findall(attributes)) if "=" in attributes else ""
         self.name = name
-        self.place = f"{parent.place if parent else ''}/{name}" + (f".{words}" if words else "")
+        self.place = f"{parent.place if parent else ''}/{name}" + (f".{words.replace('/', '|')}" if words else "")
         article = name in ARTICLE or words in ("main", "articleBody")
         self.article = article or bool(parent and parent.article)
-        own = name in LEFT_OUT and not (name == "header" and self.article) or bool(words and LEFT_OUT_NAMES.search(words))
+        own = name in LEFT_OUT and not (name == "header" and self.article)
+        if words and name not in NEVER_LEFT_OUT and LEFT_OUT_NAMES.search(words):
+            own = own or not f"{kept}/".startswith(f"{self.place}/")
         self.left_out = own or bool(attributes and _HIDDEN.search(attributes)) or bool(parent and parent.left_out)
 
 
-def blocks(page: str) -> Iterator[tuple[Element, str, bool]]:
+def blocks(page: str) -> list[tuple[Element, str, bool]]:
     """(element, text, whether it is all links) for each run of text between block borders.
 
-    An element without text of its own comes once with an empty text.
+    Each element also comes once with an empty text, where it opens.
     """
+    found = list(_blocks(page, ""))
+    shown, hidden, times = 0, defaultdict(int), defaultdict(int)
+    for element, text, _ in found:
+        if not element.left_out:
+            if element.article and text:
+                return found
+            shown += len(text)
+        elif element.article:
+            place = _ARTICLE_PLACE.match(element.place)
+            if place:
+                hidden[place[0]] += len(text)
+                times[place[0]] += not text and element.place == place[0]
+    # The article itself comes once and is longer than what is around it, unlike comments or teasers.
+    place = max((p for p in hidden if times[p] == 1), key=lambda p: hidden[p], default="")
+    return list(_blocks(page, place)) if hidden[place] > shown else found
+
+
+def _blocks(page: str, kept: str) -> Iterator[tuple[Element, str, bool]]:
     stack = [Element("", "", None)]
     parts: list[str] = []
     owner, linked, total = stack[0], 0, 0
@@ -124,7 +151,7 @@ def blocks(page: str) -> Iterator[tuple[Element, str, bool]]:
                     if stack[depth].name not in INLINE:
                         break
             if name not in VOID:
-                stack.append(Element(name, token["attributes"], stack[-1]))
+                stack.append(Element(name, token["attributes"], stack[-1], kept))
                 if name not in INLINE:
                     yield stack[-1], "", False
         elif token["close"]:

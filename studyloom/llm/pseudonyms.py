@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-HEX = DIGITS + "abcdef"
+HEX, UPPER_HEX = DIGITS + "abcdef", DIGITS + "ABCDEF"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 _PATTERN = re.compile(
     r"""
     (?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<key>\bAKIA[A-Z0-9]{16}\b)
-  | (?P<secret>\b(?:password|passwd|secret|token|api_key)\b\s{0,3}[=:]\s{0,3}"?)(?P<value>[A-Za-z0-9]{12,})
+  | (?P<secret>\b(?i:password|passwd|secret|token|api_key)\b\s{0,3}[=:]\s{0,3}"?)(?P<value>[A-Za-z0-9]{12,})
   | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
   | (?P<iso_date>(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]))
@@ -108,6 +108,18 @@ def _email(text: str, permute: Permutation) -> str:
     return f"{permute.characters('email', name)}@{domain}"
 
 
+def _alphabets(secret: str) -> tuple[str, ...]:
+    return next(((a,) for a in (HEX, UPPER_HEX) if set(secret) <= set(a)), (DIGITS, LOWER, UPPER))
+
+
+def _secret(text: str, permute: Permutation) -> str:
+    alphabets = _alphabets(text)
+    while True:  # walk on until the alphabets can be told from the pseudonym
+        text = permute.characters("secret", text, alphabets)
+        if _alphabets(text) == alphabets:
+            return text
+
+
 def _iban(text: str, permute: Permutation) -> str:
     plain = text.replace(" ", "")
     country, check, account = plain[:2], plain[2:4], plain[4:]
@@ -197,9 +209,7 @@ def pseudonymize_text(text: str, permute: Permutation) -> tuple[str, int]:
         nonlocal found
         kind, old = match.lastgroup, match[0]
         if kind == "value":
-            value = match["value"]
-            alphabets = (HEX,) if set(value) <= set(HEX) else (DIGITS, LOWER, UPPER)
-            new = match["secret"] + permute.characters("secret", value, alphabets)
+            new = match["secret"] + _secret(match["value"], permute)
         else:
             new = _FORMATS[kind](old, permute)
         found += new != old
@@ -213,7 +223,7 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
 
     All columns of ``docs`` stay; one that is already called ``pseudonyms`` is replaced.
     """
-    telling = re.compile(r"[0-9@]|password|passwd|secret|token|api_key")
+    telling = re.compile(r"[0-9@]|(?i:password|passwd|secret|token|api_key)")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permute = Permutation(key, restore)

@@ -29,16 +29,49 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 HEX, UPPER_HEX = DIGITS + "abcdef", DIGITS + "ABCDEF"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# Countries by the length of their account numbers (IBAN registry).
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of the length of their country; those of other countries as long as they go."""
+    known = [
+        rf"(?:{'|'.join(countries.split())})\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        + (rf"[ ]?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, countries in _IBAN_LENGTHS.items()
+    ]
+    return rf"\b(?=[A-Z]{{2}}\d{{2}})(?:{'|'.join(known)}|[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)\b"
+
+
 _PATTERN = re.compile(
     r"""
     (?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<key>\bAKIA[A-Z0-9]{16}\b)
   | (?P<secret>\b(?i:password|passwd|secret|token|api_key)\b\s{0,3}[=:]\s{0,3}"?)(?P<value>[A-Za-z0-9]{12,})
-  | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
+  | (?P<iban>""" + _iban_pattern() + r""")
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
   | (?P<iso_date>(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]))
   | (?P<day_first>(?<![\w.])\d{2}\.\d{2}\.\d{4}(?!\w))
-  | (?P<month_first>(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/]))
+  | (?P<slashed>(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/]))
   | (?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<phone>(?<!\w)(?<!\d\.)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)
       |\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?!\w))
@@ -172,7 +205,9 @@ def _phone(text: str, permute: Permutation) -> str:
     return text[:start] + _refill(text[start:], permute.characters("phone", digits))
 
 
-def _date(order: tuple[int, int, int], shape: str) -> Callable[[str, Permutation], str]:
+def _date(order: tuple[int, int, int], shape: str, least_day: int = 1) -> Callable[[str, Permutation], str]:
+    """Dates from ``least_day`` of a month on stay so."""
+
     def change(text: str, permute: Permutation) -> str:
         parts = [int(p) for p in re.findall(r"\d+", text)]
         try:
@@ -181,12 +216,23 @@ def _date(order: tuple[int, int, int], shape: str) -> Callable[[str, Permutation
             return text
         if not FIRST_DAY <= day <= LAST_DAY:
             return text
-        day = permute("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
-        return date.fromordinal(FIRST_DAY + day).strftime(shape)
+        while True:
+            day = FIRST_DAY + permute("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
+            if date.fromordinal(day).day >= least_day:
+                return date.fromordinal(day).strftime(shape)
 
     return change
 
 
+_month_first = _date((2, 0, 1), "%m/%d/%Y")
+_slashed_day_first = _date((2, 1, 0), "%d/%m/%Y", least_day=13)
+
+
+def _slashed(text: str, permute: Permutation) -> str:
+    """Month first, or day first where the first number cannot be a month; the pseudonym reads the same way."""
+    return (_slashed_day_first if int(text[:2]) > 12 else _month_first)(text, permute)
+
+
 _FORMATS: dict[str, Callable[[str, Permutation], str]] = {
     "email": _email,
     "key": lambda text, permute: text[:4] + permute.characters("key", text[4:], (DIGITS + UPPER,)),
@@ -194,7 +240,7 @@ _FORMATS: dict[str, Callable[[str, Permutation], str]] = {
     "ip": _ip,
     "iso_date": _date((0, 1, 2), "%Y-%m-%d"),
     "day_first": _date((2, 1, 0), "%d.%m.%Y"),
-    "month_first": _date((2, 0, 1), "%m/%d/%Y"),
+    "slashed": _slashed,
     "ssn": _ssn,
     "phone": _phone,
     "card": _card,
@@ -203,19 +249,21 @@ _FORMATS: dict[str, Callable[[str, Permutation], str]] = {
 
 def pseudonymize_text(text: str, permute: Permutation) -> tuple[str, int]:
     """(the text with pseudonyms, the number of values replaced)."""
-    found = 0
-
-    def change(match: re.Match) -> str:
-        nonlocal found
+    found, parts, end, start = 0, [], 0, 0
+    while match := _PATTERN.search(text, start):
         kind, old = match.lastgroup, match[0]
         if kind == "value":
             new = match["secret"] + _secret(match["value"], permute)
         else:
             new = _FORMATS[kind](old, permute)
-        found += new != old
-        return new
-
-    return _PATTERN.sub(change, text), found
+        start = match.end()
+        if new != old:
+            found += 1
+            parts += text[end : match.start()], new
+            end = start
+        elif kind == "iban" and " " in old:  # no account number, but its words may hold other values
+            start = match.start() + old.index(" ")
+    return "".join(parts) + text[end:], found
 
 
 def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:

@@ -276,8 +276,12 @@ def main_text(page: str, fixed: list[str], holders: list[str]) -> str:
     found = [(element, text, link) for element, text, link in blocks(page) if text and not element.left_out]
     # An article's own title may be shared by a few pages.
     slots = [(e, text, link) for e, text, link in found if e.place not in fixed or e.article and _name(e.place) == "h1"]
-    if any(element.article for element, _, _ in found):
-        return "\n".join(text for element, text, _ in slots if element.article)
+    article = [text for element, text, _ in found if element.article]
+    if article:
+        own = [(element, text) for element, text, _ in slots if element.article]
+        # Nearly all of an article is not template: its page has copies that differ in a small part.
+        copied = sum(len(text) for element, text in own if _name(element.place) != "h1") * 10 < sum(map(len, article))
+        return "\n".join(article if copied else [text for _, text in own])
     sizes: dict[str, int] = defaultdict(int)
     for element, text, link in slots:
         sizes[element.place] += 0 if link else len(text)

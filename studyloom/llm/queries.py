@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact_dedup, extraction, language, packing, pieces, pseudonyms, search, simhash, toxicity
+from . import (
+    byte_pairs,
+    chat,
+    exact_dedup,
+    extraction,
+    language,
+    packing,
+    pieces,
+    pseudonyms,
+    search,
+    simhash,
+    strata,
+    toxicity,
+    whitening,
+)
 
 # A fixed key keeps pseudonyms equal between deliveries; set one of your own in production.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "studyloom").encode()
@@ -122,3 +136,37 @@ def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", F.sha2("text", 256).alias("text_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item's text, to look for leaked passages."""
+    return strata.top_k(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to sixteen uncorrelated components of unit variance for each embedding, one row each."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding")).alias("x"))
+    whitened = whitening.whiten(rows)
+    entries = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "entry")
+    return whitened.select("vec_id", "n", "deviation", "identity_error", entries).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("entry.whitened").alias("whitened"),
+        F.col("entry.explained").alias("explained"),
+        "identity_error",
+    )
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes decoded from them."""
+    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), ranks), ranks)
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.encode(listed, "utf-8"), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )

@@ -6,7 +6,7 @@ of a slice and spread the result over the texts with array operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,3 +36,40 @@ def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     words = pc.split_pattern(texts, " ")
     coded = words.flatten().dictionary_encode()
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), pc.list_value_length(words).to_numpy()
+
+
+class Memo:
+    """Remembers results for keys in use: each time it fills, it drops those unused since it last did."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def look_up(self, keys: list, find: Callable[[list], Iterable]) -> list:
+        """The result for each of the distinct ``keys``; ``find`` gives those not remembered."""
+        if len(self.recent) > self.size:
+            self.older, self.recent = self.recent, {}
+        found = list(map(self.recent.get, keys))
+        missing = [i for i, result in enumerate(found) if result is None]
+        for i in missing:
+            found[i] = self.older.get(keys[i])
+        new = [i for i in missing if found[i] is None]
+        for i, result in zip(new, find([keys[i] for i in new])):
+            found[i] = result
+        self.recent.update((keys[i], found[i]) for i in missing)
+        return found
+
+
+def spread(known: list[bytes], codes: np.ndarray, counts: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """(numbers of all texts on end, number of numbers of each text).
+
+    ``known`` holds each distinct unit's numbers as bytes of numpy type ``kind``, ``codes``
+    the units in text order and ``counts`` the units of each text.
+    """
+    length = np.fromiter(map(len, known), np.int64, len(known)) // np.dtype(kind).itemsize
+    begin, sizes = np.cumsum(length) - length, length[codes]
+    ends = np.cumsum(sizes)
+    at = np.repeat(begin[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+    until = np.concatenate([[0], ends])[np.cumsum(counts)]
+    return np.frombuffer(b"".join(known), kind)[at], np.diff(until, prepend=0)

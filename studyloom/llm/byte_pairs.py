@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import Memo, slices, spread
+from .words import Memo, slices, spread, units, word_edges
 
 # The split pattern published with the vocabulary files; ids depend on it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,26 +44,12 @@ _NO_PAIR = np.iinfo(np.int32).max
 _kept: dict[str, BytePairEncoder] = {}  # per worker process, so that tasks share what they learned
 
 
-def _certain_cuts() -> np.ndarray:
-    """For two adjacent bytes, whether every match of the pattern ends between them.
-
-    Only ASCII letters, digits, white space and marks are told apart; between other bytes
-    the pattern itself has to decide.
-    """
-    kind = np.full(256, "?")
-    for value in map(chr, range(33, 127)):
-        kind[ord(value)] = "a" if value.isalpha() else "1" if value.isdigit() else "'" if value == "'" else "."
-    kind[list(b" \t\n\r\v\f")] = " "
-    sure = {"a1", "a ", "a.", "a'", "1a", "1 ", "1.", "1'", ". ", "' ", ".a", ".1"}
-    return np.array([[a + b in sure for b in kind] for a in kind])
-
-
 class BytePairEncoder:
     """``ranks`` maps each token's bytes to its rank, which is its id too."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.pattern = ranks, regex.compile(pattern)
-        self.cuts = _certain_cuts() if pattern == PATTERN else np.zeros((256, 256), bool)
+        self.cuts = word_edges() if pattern == PATTERN else np.zeros((256, 256), bool)
         self.memo = Memo(MEMO_UNITS)
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self.padding = max(ranks.values()) + 1
@@ -180,28 +166,15 @@ class BytePairEncoder:
                 found.update(zip(block, self.merge_rows(ids)))
         return found
 
-    def _encode_units(self, units: list[bytes]) -> Iterator[bytes]:
-        parts = [[part.encode() for part in self.pattern.findall(unit.decode())] for unit in units]
+    def _encode_units(self, distinct: list[bytes]) -> Iterator[bytes]:
+        parts = [[part.encode() for part in self.pattern.findall(unit.decode())] for unit in distinct]
         ids = self.encode_parts(list({part for some in parts for part in some}))
         return (b"".join(map(ids.__getitem__, some)) for some in parts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts on end, number of ids of each text)."""
-        texts = texts.fill_null("")
-        sizes = pa.compute.binary_length(texts).to_numpy()
-        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        first = np.zeros(len(data) + 1, bool)  # the bytes that start a unit
-        if len(data):
-            first[1:-1] = self.cuts[data[:-1], data[1:]]
-        first[ends - sizes] = True
-        first[-1] = False
-        starts = np.flatnonzero(first)
-        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
-        units = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
-        known = self.memo.look_up(units.dictionary.to_pylist(), self._encode_units)
-        counts = np.diff(np.searchsorted(starts, ends), prepend=0)
-        return spread(known, units.indices.to_numpy(), counts, "<i4")
+        distinct, codes, counts = units(texts, self.cuts)
+        return spread(self.memo.look_up(distinct, self._encode_units), codes, counts, "<i4")
 
 
 def read_ranks(file_name: str) -> dict[bytes, int]:

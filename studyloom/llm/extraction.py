@@ -5,10 +5,9 @@ structured data from web pages" (2003), a token is an element at its place in th
 tree, its occurrence vector counts it on every page of the host, and tokens with equal
 vectors form a class.  Classes found on enough pages are valid; nested by the places of
 their elements they are the template, and what it leaves open are its slots.  A slot that
-holds the same text on every page belongs to the template, also inside an article, if the
-rest of these pages differs; copies of one page say nothing about a template.  The others
-are content, of which the article is what an ``article`` or ``main`` element holds
-or, on pages without one, what the container with most of the page's running text holds.
+holds the same text on every page belongs to the template, if the rest of these pages
+differs; copies of one page say nothing about a template.  The others are content, of which
+the article is what an ``article`` or ``main`` element holds, shared headings included, or, on pages without one, what the container with most of the page's running text holds.
 Each class stands for a page layout and names its own container.  Menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts and styles are left out by their
 element or by its class or id, but never what holds the article because of its class.
@@ -33,12 +32,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|</(?P<close>[a-z][a-z0-9]*)[^>]*>"
-    r"|<(?P<open>[a-z][a-z0-9-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?/][^>]*>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select)\b(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|</(?P<close>[a-z][a-z0-9]*)[^<>]*>"
+    r"|<(?P<open>[a-z][a-z0-9-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>"
+    r"|<[!?/][^<>]*>"
     r"|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -58,7 +59,7 @@ LEFT_OUT_NAMES = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|(?:ad|advert)[_-](?:banner|box|container|slot|unit|wrapper)|banner|breadcrumbs?|"
     r"comments?(?:[_-](?:area|form|list|section|wrapper))?|comment-respond|disqus(?:_thread)?|"
     r"cookies?(?:[_-](?:banner|bar|consent|message|notice|popup))?|consent|notices?|popup|promo\w*|sponsor\w*|"
-    r"(?:(?:main|page|site)[_-])?(?:footer|menu|nav|navbar|navigation|sidebar)|nav[_-](?:bar|links|menu)|pagination|toolbar|"
+    r"(?:(?:main|page|site)[_-])?(?:footer|menu|nav|navbar|navigation|sidebar)|nav[_-](?:bar|links|menu)|pagination|toolbar|tools|"
     r"newsletter(?:[_-](?:box|form|signup))?|subscribe|related(?:[_-](?:articles|content|links|posts|stories))?|repl(?:y|ies)|"
     r"shar(?:e|ing)(?:[_-](?:bar|buttons|links))?|social(?:[_-](?:icons|links|media|share))?|widget(?:[_-]area)?|"
     r"complementary|contentinfo)(?:$|\s)",
@@ -70,7 +71,10 @@ NEVER_LEFT_OUT = ARTICLE | {"html", "body"}  # because of a class
 PARTS = frozenset("blockquote details dl figure li ol p table tbody tfoot thead tr ul".split())
 # An element of these closes an open one of the same kind.
 CLOSES = {name: name for name in ("p", "li", "tr", "option")} | {"td": "td", "th": "th", "dt": "dt", "dd": "dd"}
-LEAST_SHARE = 0.1  # of a host's pages that must hold a template token
+LEAST_PAGES = 3  # of a host that must hold a template token, or
+LEAST_SHARE = 0.1  # of its pages if that is less
+BROADCAST_BYTES = 32_000_000  # of templates; more are joined by shuffling
+HOST_PARTS = 32  # over which each host's pages then spread
 
 
 class Element:
@@ -262,7 +266,7 @@ def templates(pages: DataFrame) -> DataFrame:
     """(host, fixed, holders) for each host: what ``deduce_template`` finds in its valid tokens."""
     tokens = host_tokens(pages)
     size = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    valid = tokens.join(size, "host").where(F.col("pages") >= F.col("host_pages") * LEAST_SHARE)
+    valid = tokens.join(size, "host").where(F.col("pages") >= F.least(F.lit(LEAST_PAGES), F.col("host_pages") * LEAST_SHARE))
 
     def deduce(key: tuple, members: pa.Table) -> pa.Table:
         fixed, holders = (pa.array([places], pa.list_(pa.string())) for places in deduce_template(members.to_pylist()))
@@ -274,14 +278,11 @@ def templates(pages: DataFrame) -> DataFrame:
 def main_text(page: str, fixed: list[str], holders: list[str]) -> str:
     """The slots of the article, one line for each block."""
     found = [(element, text, link) for element, text, link in blocks(page) if text and not element.left_out]
-    # An article's own title may be shared by a few pages.
-    slots = [(e, text, link) for e, text, link in found if e.place not in fixed or e.article and _name(e.place) == "h1"]
     article = [text for element, text, _ in found if element.article]
     if article:
-        own = [(element, text) for element, text, _ in slots if element.article]
-        # Nearly all of an article is not template: its page has copies that differ in a small part.
-        copied = sum(len(text) for element, text in own if _name(element.place) != "h1") * 10 < sum(map(len, article))
-        return "\n".join(article if copied else [text for _, text in own])
+        return "\n".join(article)
+    # An article's own title may be shared by a few pages.
+    slots = [(e, text, link) for e, text, link in found if e.place not in fixed]
     sizes: dict[str, int] = defaultdict(int)
     for element, text, link in slots:
         sizes[element.place] += 0 if link else len(text)
@@ -311,4 +312,14 @@ def extract(pages: DataFrame) -> DataFrame:
             texts = [main_text(page, fixed or [], holders or []) for page, fixed, holders in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return rows.join(templates(rows), "host", "left").mapInArrow(run, "page_id bigint, url string, text string")
+    found = reliable_checkpoint(templates(rows))
+    places = F.concat(F.col("fixed"), F.col("holders"), F.array("host"))
+    size = found.agg(F.sum(F.length(F.array_join(places, " ")))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(found), "host", "left")
+    else:  # copies of a host's template let its pages spread over many tasks
+        copies = found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        parted = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+        joined = parted.join(copies, ["host", "part"], "left")
+    columns = joined.select("page_id", "url", "html", "fixed", "holders")
+    return columns.mapInArrow(run, "page_id bigint, url string, text string")

@@ -5,8 +5,10 @@ that the model has not seen falls back to its character n-grams: the longest len
 which any n-gram is known gives the score.  A text's language is the one with the largest
 sum over its words.
 
-Counts come from a sample of about ``SAMPLE_ROWS`` labelled texts at most, read whole; the
-model keeps the ``MODEL_GRAMS`` most frequent words and n-grams, which bounds its size.
+Counts come from a sample of about ``SAMPLE_ROWS`` labelled texts at most, read whole, of
+which each language has an equal share or all its texts.  The model keeps the
+``MODEL_GRAMS`` words and n-grams most frequent within any language, which bounds its size
+and leaves rare languages as many as common ones.
 
 Defined results: NULL texts and texts without letters are ``und`` with score 0; so is
 every text when no row is labelled; equal texts get equal results; of equally likely
@@ -15,12 +17,12 @@ languages the first by name is given; other columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ LONGEST_GRAM = 5
 UNKNOWN = "und"
 MEMO_WORDS = 1_000_000
 _FLUSH_GRAMS = 300_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -107,8 +109,14 @@ def learn(
     """Learn from (doc_id, text, ``label``) rows, about ``sample_rows`` at most."""
     rows = labelled.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     rows = rows.select("doc_id", "text", F.col(label).cast("string").alias("language"))
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = rows.groupBy("language").agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("chars")).collect()
+    if not sizes:
+        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)], np.zeros((0, 0)))
+    shares = {row["language"]: min(1.0, sample_rows / len(sizes) / row["rows"]) for row in sizes}
+    sampled = F.create_map(*(F.lit(part) for language, share in shares.items() for part in (language, int(share * (1 << 20)))))
+    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < sampled[F.col("language")])
+    weights = {row["language"]: 1 / max(row["chars"] * shares[row["language"]], 1.0) for row in sizes}
+    weight = F.create_map(*(F.lit(part) for language, each in weights.items() for part in (language, each)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -140,9 +148,9 @@ def learn(
         counted.groupBy("length", "gram", "language")
         .agg(F.sum("n").alias("n"))
         .groupBy("length", "gram")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
+        .agg(F.max(F.col("n") * weight[F.col("language")]).alias("share"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
     )
-    frequent = by_gram.orderBy(F.desc("total"), "length", "gram").limit(model_grams).collect()
+    frequent = by_gram.orderBy(F.desc("share"), "length", "gram").limit(model_grams).collect()
     languages = sorted({language for row in frequent for language in row["by_language"]})
     column = {language: i for i, language in enumerate(languages)}
     rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]

@@ -18,8 +18,8 @@ is valid Unicode; ids beyond the vocabulary fail the job; other columns are igno
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
+from itertools import product
 from math import inf
 
 import numpy as np
@@ -28,14 +28,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import slices
+from .words import Memo, slices, spread, units
 
 SPACE = "▁"
-MEMO_UNITS = 600_000
+MEMO_UNITS = 250_000
+MEMO_PAIRS = 1_000_000
 SLICE_BYTES = 4_000_000
 DECODED_ROWS = 1_000
-_CUT = "\x00"
-_UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 _kept: dict[str, PieceTransducer] = {}  # per worker process, so that tasks share what they learned
 
 
@@ -51,13 +50,20 @@ class PieceTransducer:
         self.ids, self.byte_ids, self.merges = ids, byte_ids, merges
         self.weights = {piece: -score for piece, score in scores.items()}
         self.longest = max(map(len, scores), default=1)
-        self.memo: dict[str, bytes] = {}
+        self.units, self.stretches = Memo(MEMO_UNITS), Memo(MEMO_UNITS)
         self.apart: dict[tuple[str, str], bool] = {}
         self.inside = {piece[i : i + 2] for piece in scores for i in range(len(piece) - 1)}
+        self.cuts = np.zeros((256, 256), bool)
+        for a, b in product(range(128), repeat=2):
+            self.cuts[a, b] = (chr(a) + chr(b)).replace(" ", SPACE) not in self.inside
+        self.reach: dict[str, int] = {}  # the longest piece that starts with two characters
+        self.shorter: dict[str, str] = {}  # the longest piece that a longer one starts with
+        for piece in scores:
+            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+            starts = (piece[:end] for end in range(len(piece) - 1, 1, -1))
+            self.shorter[piece] = next((start for start in starts if start in scores), piece[:1])
         self.spines: dict[str, tuple[list, list]] = {}
         self.unseen = max(self.weights.values(), default=0.0) + 10.0
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in scores):
-            raise ValueError("a piece crosses the start of a word or a line end")
 
     def _merge_spines(self, piece: str) -> tuple[list, list]:
         """The symbols at the piece's left and right edge while merging builds it.
@@ -98,27 +104,38 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def _merge_path(self, text: str) -> list[int]:
-        """For each position on the only path of weight nothing, where its last piece starts."""
-        weights, apart, longest = self.weights, self.apart, self.longest
-        back = [0] + [-1] * len(text)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - longest), end):
-                if back[start] < 0:
-                    continue
-                piece = text[start:end]
-                if piece not in weights and end - start > 1:
-                    continue
-                if start:
-                    pair = text[back[start] : start], piece
-                    free = apart.get(pair)
-                    if free is None:
-                        free = apart[pair] = self._stay_apart(*pair)
-                    if not free:
-                        continue
-                back[end] = start
-                break
-        return back
+    def _merge_path(self, text: str) -> list[str]:
+        """The pieces on the only path of weight nothing, searched depth first.
+
+        Each position has one such path from the start, so one that leads nowhere is given
+        up for good.
+        """
+        path, at, dead = [], 0, set()
+        piece = self._longest_piece(text, 0)
+        while at < len(text):
+            free = at + len(piece) not in dead
+            if free and path:
+                pair = path[-1], piece
+                free = self.apart.get(pair)
+                if free is None:
+                    free = self.apart[pair] = self._stay_apart(*pair)
+            if free:
+                path.append(piece)
+                at += len(piece)
+                piece = self._longest_piece(text, at)
+                continue
+            while len(piece) == 1:
+                dead.add(at)
+                piece = path.pop()
+                at -= len(piece)
+            piece = self.shorter[piece]
+        return path
+
+    def _longest_piece(self, text: str, at: int) -> str:
+        for end in range(min(len(text), at + self.reach.get(text[at : at + 2], 1)), at + 1, -1):
+            if text[at:end] in self.weights:
+                return text[at:end]
+        return text[at : at + 1]
 
     def _cheapest_path(self, text: str) -> list[int]:
         """For each position the start of the last piece on its cheapest path."""
@@ -137,58 +154,41 @@ class PieceTransducer:
 
     def path(self, text: str) -> list[str]:
         """The pieces on the shortest path; a character without a piece stands alone."""
-        back = self._merge_path(text) if self.merges else self._cheapest_path(text)
+        if self.merges:
+            return self._merge_path(text)
+        back = self._cheapest_path(text)
         pieces, end = [], len(text)
         while end:
             pieces.append(text[back[end] : end])
             end = back[end]
         return pieces[::-1]
 
-    def unit_ids(self, text: str) -> bytes:
-        """Ids of a stretch that no piece crosses, as little-endian 32-bit numbers."""
-        if len(text) > 1 and text[-2:] not in self.inside:  # as before most final marks
-            return self._remembered(text[:-1]) + self._remembered(text[-1])
+    def _path_ids(self, text: str) -> bytes:
+        """Ids of the shortest path through a stretch, as little-endian 32-bit numbers."""
         found: list[int] = []
         for piece in self.path(text):
             number = self.ids.get(piece)
             found += [number] if number is not None else [self.byte_ids[b] for b in piece.encode()]
         return np.array(found, "<i4").tobytes()
 
+    def _unit_ids(self, distinct: list[bytes]) -> Iterator[bytes]:
+        """Ids of units, each cut at every border that no piece spans."""
+        inside, parts = self.inside, []
+        for unit in (data.decode().replace(" ", SPACE) for data in distinct):
+            cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in inside]
+            parts.append([unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)])])
+        stretches = list({part for some in parts for part in some})
+        if len(self.apart) > MEMO_PAIRS:
+            self.apart.clear()
+        ids = dict(zip(stretches, self.stretches.look_up(stretches, lambda new: map(self._path_ids, new))))
+        return (b"".join(map(ids.__getitem__, some)) for some in parts)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts on end, number of ids of each text)."""
-        marked = pc.binary_join_element_wise(SPACE, pc.replace_substring(texts.fill_null(""), " ", SPACE), "")
-        # Runs of spaces can share a piece with the word behind them; cut those texts exactly.
-        runs = pc.or_(pc.match_substring(marked, SPACE * 2), pc.match_substring(marked, _CUT))
-        plain = pc.replace_substring(pc.replace_substring(marked, SPACE, _CUT + SPACE), "\n", f"{_CUT}\n{_CUT}")
-        units = pc.split_pattern(pc.if_else(runs, "", plain), _CUT)
-        coded = units.flatten().dictionary_encode()
-        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.memo) > MEMO_UNITS:
-            self.memo.clear()
-            self.apart.clear()
-        known = [self._remembered(unit) for unit in distinct]
-        length = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        begin, sizes = np.cumsum(length) - length, length[codes]
-        ends = np.cumsum(sizes)
-        at = np.repeat(begin[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        ids = np.frombuffer(b"".join(known), "<i4")[at]
-        until = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(units).to_numpy())]
-        counts = np.diff(until, prepend=0)
-        counts[pc.equal(pc.binary_length(texts.fill_null("")), 0).to_numpy(zero_copy_only=False)] = 0
-        rows = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
-        if not len(rows) and (np.diff(until, prepend=0) == counts).all():
-            return ids, counts
-        parts = [ids[b - n : b][:c] for b, n, c in zip(until, np.diff(until, prepend=0), counts)]
-        for row in rows:
-            text = b"".join(map(self._remembered, _UNIT.findall(marked[row].as_py())))
-            parts[row] = np.frombuffer(text, "<i4")
-        return np.concatenate([np.zeros(0, "<i4"), *parts]), np.array(list(map(len, parts)), np.int64)
-
-    def _remembered(self, unit: str) -> bytes:
-        ids = self.memo.get(unit)
-        if ids is None:
-            ids = self.memo[unit] = self.unit_ids(unit)
-        return ids
+        texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
+        marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        distinct, codes, counts = units(marked, self.cuts)
+        return spread(self.units.look_up(distinct, self._unit_ids), codes, counts, "<i4")
 
 
 def _read_model(model_file: str) -> tuple:

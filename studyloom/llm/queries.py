@@ -8,6 +8,7 @@ the table of conversations itself.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from . import (
     whitening,
 )
 
-# A fixed key keeps pseudonyms equal between deliveries; set one of your own in production.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "studyloom").encode()
+# A key of your own keeps pseudonyms equal between runs; without one each process makes its own secret.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
 HOLD_OUT_FOLDS = 5
 TOXIC_FROM = 0.5
 

@@ -32,6 +32,8 @@ FACTORS = 4
 PREFIXES = (4, 5)
 SAMPLE_ROWS = 20_000
 LEAST_SURPRISE = 4.0  # standard errors between a term's toxic rows and its expected ones
+PAIR_TERMS = 2_000  # the most frequent terms, whose pairs are looked at too
+LEAST_PAIR_SURPRISE = 7.0  # the same for a pair; more, as there are millions of pairs
 LEAST_STEPS = 1500
 BATCH_ROWS = 256
 SLICE_BYTES = 4_000_000
@@ -70,6 +72,32 @@ def text_features(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.n
     return pairs % FEATURES, np.bincount(pairs // FEATURES, minlength=len(counts))
 
 
+def telling_in_pairs(features: np.ndarray, rows: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
+    """Frequent terms that make rows toxic, or harmless, together with another but not by adding up.
+
+    ``rows`` has each feature's row in ascending order, ``share`` is the toxic share of all rows.
+    """
+    total = np.bincount(features, minlength=FEATURES)
+    common = np.argsort(-total, kind="stable")[:PAIR_TERMS]
+    common = common[total[common] > 0]
+    number = np.full(FEATURES, -1)
+    number[common] = np.arange(len(common))
+    rows, columns = rows[number[features] >= 0], number[features[number[features] >= 0]]
+    both = np.zeros((len(common), len(common)), np.float32)
+    toxic = np.zeros_like(both)
+    for start in range(0, len(labels), 2000):
+        some = slice(*np.searchsorted(rows, [start, start + 2000]))
+        block = np.zeros((min(2000, len(labels) - start), len(common)), np.float32)
+        block[rows[some] - start, columns[some]] = 1
+        both += block.T @ block
+        toxic += (block * labels[start : start + 2000, None].astype(np.float32)).T @ block
+    rate = toxic.diagonal() / both.diagonal()
+    expected = np.clip(rate[:, None] + rate - share, 0, 1)
+    surprise = np.abs(toxic - expected * both) / np.sqrt(np.maximum(expected * (1 - expected), share * (1 - share)) * both + 0.25)
+    np.fill_diagonal(surprise, 0)
+    return common[(surprise >= LEAST_PAIR_SURPRISE).any(axis=1)]
+
+
 class FactorizationMachine:
     """score = sigmoid(bias + sum of weights + sum over term pairs of their vectors' product)."""
 
@@ -87,15 +115,19 @@ class FactorizationMachine:
     def fit(cls, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
         """Minimize the log loss with Adam over mini-batches of rows.
 
-        Only terms that occur in toxic or in other rows clearly more often than chance
-        take part; the rest would add noise that grows with a text's length.
+        Only terms that occur in toxic or in other rows clearly more often than chance,
+        alone or in a pair, take part; the rest would add noise that grows with a text's
+        length.
         """
+        if not len(labels):
+            return cls(0.0, np.zeros((FEATURES, 1 + FACTORS), np.float32))
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         rows = np.repeat(np.arange(len(sizes)), sizes)
         total = np.bincount(features, minlength=FEATURES)
         toxic = np.bincount(features, labels[rows], FEATURES)
         surprise = np.abs(toxic - share * total) / np.sqrt(share * (1 - share) * total + 0.25)
         telling = surprise >= LEAST_SURPRISE
+        telling[telling_in_pairs(features, rows, labels, share)] = True
         chosen = np.flatnonzero(telling)
         number = np.full(FEATURES, -1)
         number[chosen] = np.arange(len(chosen))
@@ -115,7 +147,7 @@ class FactorizationMachine:
                 parts = [features[begin[i] : begin[i + 1]] for i in batch]
                 used, own = np.concatenate(parts), np.repeat(np.arange(len(batch)), list(map(len, parts)))
                 margins = machine.margins(used, np.array(list(map(len, parts))))
-                error = 1 / (1 + np.exp(-margins)) - labels[batch]
+                error = 1 / (1 + np.exp(-np.clip(margins, -500, 500))) - labels[batch]
                 picked = table[used]
                 sums = np.stack([np.bincount(own, column, len(batch)) for column in picked.T[1:]], axis=1)
                 slope = np.column_stack([error[own], error[own, None] * (sums[own] - picked[:, 1:])]) / len(batch)

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from .words import coded_words
+from .words import Memo, spread, units, word_edges
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
 _WORD_END = "</w>"
 _SEPARATOR = "\x01"  # encoded between words to find them again
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # A-Z become a-z
 _kept: dict[str, WordEncoder] = {}  # per worker process, so that tasks share what they learned
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words it has seen, up to a bound."""
+    """Encodes texts word by word and remembers the words in use."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -28,57 +30,40 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self.separator = self._ids(_SEPARATOR)
-        self.marks = {mark: self._ids(mark).tobytes() for mark in ("", ",", ".")}
-        self.memo: dict[str, bytes] = {}
+        self.cuts = word_edges(spaces_join=False)
+        self.memo = Memo(MEMO_WORDS)
+        if self._ids("One, TWO").tobytes() != b"".join(self._ids(part).tobytes() for part in ("one", ",", " ", "two")):
+            raise ValueError("only vocabularies that ignore case and white space are supported")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words; of those that differ in a final mark or in case, once."""
-        parts = {}
-        for word in words:
-            core, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
-            parts[word] = core.lower() if core.isascii() else core, mark
-        cores = [core for core in dict.fromkeys(core for core, _ in parts.values()) if core not in self.memo]
-        letters = [w for w in cores if w.isalpha()]
-        for start in range(0, len(letters), 1000):
-            some = letters[start : start + 1000]
+    def _learn(self, units: list[bytes]) -> Iterable[bytes]:
+        """The ids of each unit: of words that are all letters many at once, as each ends once."""
+        words = [unit.decode() for unit in units]
+        found: dict[str, bytes] = {}
+        letters = [word for word in words if word.isalpha() and word.isascii()]
+        others = [word for word in words if not (word.isalpha() and word.isascii())]
+        for some in batched(letters, 1000):
             ids = self._ids(" ".join(some))
-            self._keep(some, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
-        others = [w for w in cores if not w.isalpha()]
-        for start in range(0, len(others), 1000):
-            some = others[start : start + 1000]
+            self._part(found, some, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
+        for some in batched(others, 1000):
             ids = self._ids("".join(f"{w} {_SEPARATOR} " for w in some))
-            self._keep(some, ids, np.flatnonzero(ids == self.separator[0]) + 1, 1)
-        self.memo.update((word, self.memo[core] + self.marks[mark]) for word, (core, mark) in parts.items() if word != core)
+            self._part(found, some, ids, np.flatnonzero(ids == self.separator[0]) + 1, 1)
+        return map(found.__getitem__, words)
 
-    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, extra: int) -> None:
-        """Remember the ids up to each end; one word at a time where the ends do not fit."""
+    def _part(self, found: dict[str, bytes], words: tuple[str, ...], ids: np.ndarray, ends: np.ndarray, extra: int) -> None:
+        """Give each word the ids up to its end; encode one word at a time where the ends do not fit."""
         if len(ends) == len(words) and len(self.separator) == 1:
-            starts = [0, *ends[:-1].tolist()]
-            self.memo.update((w, ids[a : b - extra].tobytes()) for w, a, b in zip(words, starts, ends.tolist()))
+            data, ends = ids.tobytes(), (4 * ends).tolist()
+            found.update((w, data[a : b - 4 * extra]) for w, a, b in zip(words, [0, *ends], ends))
         else:
-            self.memo.update((w, self._ids(w).tobytes()) for w in words)
+            found.update((w, self._ids(w).tobytes()) for w in words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts on end, number of ids of each text)."""
-        distinct, codes, counts = coded_words(texts)
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        known = list(map(self.memo.get, distinct))
-        new = [i for i, ids in enumerate(known) if ids is None]
-        self._learn([distinct[i] for i in new])
-        for i in new:
-            known[i] = self.memo[distinct[i]]
-        length = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        begin = np.cumsum(length) - length
-        sizes = length[codes]
-        ends = np.cumsum(sizes)
-        at = np.repeat(begin[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        ids = np.frombuffer(b"".join(known), "<u4")[at]
-        until = np.concatenate([[0], ends])[np.cumsum(counts)]
-        return ids, np.diff(until, prepend=0)
+        distinct, codes, counts = units(texts, self.cuts, _LOWER)
+        return spread(self.memo.look_up(distinct, self._learn), codes, counts, "<u4")
 
 
 def word_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], WordEncoder]:

@@ -73,3 +73,43 @@ def spread(known: list[bytes], codes: np.ndarray, counts: np.ndarray, kind: str)
     at = np.repeat(begin[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
     until = np.concatenate([[0], ends])[np.cumsum(counts)]
     return np.frombuffer(b"".join(known), kind)[at], np.diff(until, prepend=0)
+
+
+def units(texts: pa.Array, cuts: np.ndarray, fold: bytes | None = None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """(distinct units, the code of every unit in text order, number of units of each text).
+
+    ``cuts[a, b]`` tells whether no token holds byte a before byte b, so that texts can be
+    cut there.  ``fold`` maps each byte to the one that stands for it.
+    """
+    texts = texts.fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    joined = b"".join(texts.cast(pa.binary()).to_pylist())
+    data = np.frombuffer(joined.translate(fold), np.uint8)
+    first = np.zeros(len(data) + 1, bool)
+    if len(data):
+        first[1:-1] = cuts[data[:-1], data[1:]]
+    first[0] = True
+    first[ends] = True
+    first[-1] = False
+    starts = np.flatnonzero(first)
+    offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    coded = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+    counts = np.diff(np.searchsorted(starts, ends), prepend=0)
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), counts
+
+
+def word_edges(spaces_join: bool = True) -> np.ndarray:
+    """Cuts for tokens that hold letters, digits or other signs, each possibly after one space.
+
+    Only ASCII is told apart, so other characters stay with their neighbours.  An
+    apostrophe may start a contraction and stays with what follows.  ``spaces_join`` tells
+    whether white space can belong to a token at all.
+    """
+    kind = np.full(256, "?")
+    for value in map(chr, range(33, 127)):
+        kind[ord(value)] = "a" if value.isalpha() else "1" if value.isdigit() else "'" if value == "'" else "."
+    kind[list(b" \t\n\r\v\f")] = " "
+    sure = {"a1", "a ", "a.", "a'", "1a", "1 ", "1.", "1'", ". ", "' ", ".a", ".1"}
+    if not spaces_join:
+        sure |= {" a", " 1", " .", " '", " ?"}
+    return np.array([[a + b in sure for b in kind] for a in kind])

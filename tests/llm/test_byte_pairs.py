@@ -27,11 +27,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, documents, ranks_fi
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_pairs.read_ranks(ranks_file)
     library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = documents(texts())
-    found = byte_pairs.decode(byte_pairs.encode(rows, ranks_file), ranks_file).collect()
-    assert len(found) == len(texts())
+    asked = texts()
+    found = byte_pairs.decode(byte_pairs.encode(documents(asked), ranks_file), ranks_file).collect()
+    assert len(found) == len(asked)
     for row in found:
-        text = texts()[row["doc_id"]] or ""
+        text = asked[row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text)
         assert bytes(row["data"]) == text.encode()
 

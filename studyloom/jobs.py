@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from .plans import (
     analytics,
     changes,
+    comparisons,
     duplicates,
     helper_rules,
     incremental,
     integrity,
+    json_profile,
     learning,
     quality,
     refresh,
@@ -631,3 +633,41 @@ def stamp_lineage(spark: SparkSession, export_folder: str) -> DataFrame:
 def sponsor_canonical_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each study's sponsor with the canonical spelling of its name."""
     return analytics.sponsor_canonical_names(staging_model(spark, folder))
+
+
+# ---------------------------------------------------------------- studies beside one another
+
+
+def similar_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each study the five others that share the most, and the rarest, terms with it."""
+    return comparisons.similar_studies(staging_model(spark, folder))
+
+
+def shared_terms_between_classes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Estimated numbers of terms that organization classes share, from stored sketches."""
+    wh = warehouse_at(spark, warehouse)
+    run = wh.new_run()
+    sketches = wh.write(comparisons.class_term_sketches(staging_model(spark, folder)), run, "class_term_sketches")
+    wh.commit(run, ["class_term_sketches"])
+    return comparisons.shared_terms(sketches)
+
+
+def peak_recruiting_per_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """When the most studies of each condition were recruiting at once."""
+    history = changes.status_history(_changes(spark, folder))
+    return comparisons.peak_recruiting(history, staging_model(spark, folder).links("conditions"))
+
+
+def changes_against_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change event beside the status that the latest earlier export showed."""
+    return comparisons.changes_against_exports(_changes(spark, folder), read_staging(spark, folder))
+
+
+def enrollment_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and median enrollment per phase and organization class."""
+    return comparisons.enrollment_by_phase(staging_model(spark, folder), read_table(spark, folder, "study_enrollments"))
+
+
+def event_props_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON fields and their types that each type of usage event carries."""
+    return json_profile.field_profile(read_table(spark, folder, "events"), "event_type", "props")

@@ -34,11 +34,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_runs: set[str] = set()
 
     # ------------------------------------------------------------ writing
 
     def new_run(self) -> str:
-        return new_run_id()
+        run_id = new_run_id()
+        self._own_runs.add(run_id)
+        return run_id
 
     def location(self, run_id: str, table: str, attempt: str | None = None) -> str:
         suffix = f"@{attempt}" if attempt else ""
@@ -95,6 +98,13 @@ class Warehouse:
             .parquet(f"{self.root}/_commits")
         )
 
+    def remove_run(self, run_id: str) -> None:
+        """Remove the data of a run that this object started; others are refused."""
+        if run_id not in self._own_runs:
+            raise ValueError(f"run {run_id} was not started here")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/runs/{run_id}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     # ------------------------------------------------------------ reading
 
     def published(self) -> dict[str, str]:
@@ -114,6 +124,13 @@ class Warehouse:
             return []
         return [r["run_id"] for r in log.select("run_id").distinct().collect()]
 
+    def runs_of(self, table: str) -> list[str]:
+        """Ids of the runs that published ``table``, the latest first."""
+        log = read_stored(self.spark, f"{self.root}/_commits", _COMMIT_SCHEMA)
+        if log is None:
+            return []
+        return [r["run_id"] for r in log.where(F.col("table_name") == table).orderBy(F.desc("committed_at"), F.desc("run_id")).collect()]
+
     def read(self, table: str) -> DataFrame:
         locations = self.published()
         if table not in locations:

@@ -28,7 +28,7 @@ from .plans import (
     stages,
     terms,
 )
-from .plans.curated import init_tables, run_parallel, utc_now, write_curated
+from .plans.curated import check_publishable, init_tables, run_parallel, utc_now, write_curated
 from .plans.model import StudyModel
 from .schemas import CURATED_TABLES, TERM_FIELDS
 from .session import shared_dir
@@ -373,6 +373,7 @@ def apply_study_changes(spark: SparkSession, folder: str, warehouse: str | None
     wh = warehouse_at(spark, warehouse)
     run = wh.new_run()
     written = _write_all(wh, run, pruned)
+    check_publishable(written)
     wh.commit(run, list(written))
     return written["studies"]
 

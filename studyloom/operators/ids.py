@@ -20,9 +20,6 @@ from ..session import reliable_checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
-# Fixed, because ids follow the partitions: another number would renumber stored tables.
-ID_PARTITIONS = 32
-
 
 @dataclass
 class DenseIds:
@@ -38,11 +35,15 @@ def with_dense_id(
 ) -> DenseIds:
     """Return ``df`` with a dense ``id_col`` from 1 and its row count.
 
-    With ``order_by``, a column of distinct values, equal input gets equal ids in every run,
-    in whatever order executors deliver it.
+    With ``order_by``, a column of distinct values, ids follow its order.  They are the same
+    in every run and for any number of partitions, because these hold ranges of sorted
+    values.  Only the values are sorted and numbered; the other columns are joined to them.
     """
+    if order_by and df.columns != [order_by]:
+        numbered = with_dense_id(df.select(order_by), id_col, order_by=order_by)
+        return DenseIds(numbered.frame.join(df, order_by).select(id_col, *df.columns), numbered.rows)
     if order_by:
-        df = df.repartition(ID_PARTITIONS, order_by).sortWithinPartitions(order_by)
+        df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
     base = df if deterministic else reliable_checkpoint(df)
     spark = base.sparkSession
     mid = F.monotonically_increasing_id()

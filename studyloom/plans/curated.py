@@ -117,6 +117,7 @@ def write_curated(
         }
     )
     written = {table: results[table][0] for table in frames}
+    model.use_stored(written)
     locations = {table: warehouse.location(run_id, table, attempt) for table in frames}
     checked = dict(written)
     checked["staging"] = with_ingested_at(staging, created_at)

@@ -112,5 +112,10 @@ def test_word_shingles(spark):
 def test_ordered_ids_do_not_depend_on_input_order(spark):
     names = spark.range(500).selectExpr("concat('n', id) AS name")
     runs = [with_dense_id(names.repartition(n), "row_id", order_by="name").frame for n in (1, 7)]
-    first, second = ({r["name"]: r["row_id"] for r in run.collect()} for run in runs)
-    assert first == second and sorted(first.values()) == list(range(1, 501))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("3", "300"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        runs.append(with_dense_id(names.withColumn("other", F.upper("name")), "row_id", order_by="name").frame)
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+    first, *others = ({r["name"]: r["row_id"] for r in run.collect()} for run in runs)
+    assert all(other == first for other in others) and sorted(first.values()) == list(range(1, 501))

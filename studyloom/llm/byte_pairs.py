@@ -34,8 +34,8 @@ from .words import Memo, slices, spread, units, word_edges
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_ROW = 512
 MATRIX_CELLS = 1 << 20
-MEMO_UNITS = 250_000
-SLICE_BYTES = 4_000_000
+MEMO_UNITS = 150_000
+SLICE_BYTES = 2_000_000
 DECODED_IDS = 1_000_000
 _TABLE_BITS = 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, for hashing

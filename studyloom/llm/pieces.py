@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from .words import Memo, slices, spread, units
 
 SPACE = "▁"
-MEMO_UNITS = 250_000
+MEMO_UNITS = 200_000
 MEMO_PAIRS = 1_000_000
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 DECODED_ROWS = 1_000
 _kept: dict[str, PieceTransducer] = {}  # per worker process, so that tasks share what they learned
 

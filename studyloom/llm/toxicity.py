@@ -32,11 +32,11 @@ FACTORS = 4
 PREFIXES = (4, 5)
 SAMPLE_ROWS = 20_000
 LEAST_SURPRISE = 4.0  # standard errors between a term's toxic rows and its expected ones
-PAIR_TERMS = 2_000  # the most frequent terms, whose pairs are looked at too
+PAIR_TERMS = 1_000  # the most frequent terms, whose pairs are looked at too
 LEAST_PAIR_SURPRISE = 7.0  # the same for a pair; more, as there are millions of pairs
 LEAST_STEPS = 1500
 BATCH_ROWS = 256
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 REMEMBERED_WORDS = 1 << 17
 
 

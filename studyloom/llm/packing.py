@@ -6,7 +6,8 @@ documents without looking at others and without a shuffle (Lee and Lee, "A simpl
 bin-packing algorithm", 1985).  The room that k documents leave is filled by cutting from
 the documents that follow, so sequences are full.  What a task has left at its end is cut
 into full sequences too, and its last tokens into sequences whose lengths are powers of
-two, which need no padding.
+two, which need no padding.  Only a class's last sequence that no document follows is
+padded.
 
 Defined results: NULL text counts as empty and gives the end token alone; rows that repeat
 are packed as often as they occur; an empty table gives no pieces; other columns are

@@ -37,7 +37,7 @@ LEAST_PAIR_SURPRISE = 7.0  # the same for a pair; more, as there are millions of
 LEAST_STEPS = 1500
 BATCH_ROWS = 256
 SLICE_BYTES = 2_000_000
-REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORDS = 1 << 16
 
 
 @lru_cache(REMEMBERED_WORDS)

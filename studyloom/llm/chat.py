@@ -37,6 +37,8 @@ class Layout:
 
     ``each`` names a list of messages with a ``role`` and a ``text`` field; without it
     ``turns`` lists (role, fields) pairs, the fields of one turn joined by a blank line.
+    ``order`` names the turn number of a table that stores one turn per row, with its
+    ``role`` and ``text`` beside it.
     """
 
     name: str
@@ -44,9 +46,12 @@ class Layout:
     role: str = ""
     text: str = ""
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
+    order: str = ""
 
     @property
     def paths(self) -> tuple[str, ...]:
+        if self.order:
+            return (self.order, self.role, self.text)
         if self.each:
             return (f"{self.each}[].{self.role}", f"{self.each}[].{self.text}")
         return tuple(field for _, fields in self.turns for field in fields)
@@ -62,7 +67,11 @@ LAYOUTS = (
     Layout("prompt_response", turns=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout("prompt_completion", turns=(("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout("question_answer", turns=(("user", ("question",)), ("assistant", ("answer",)))),
+    Layout("turn_rows", order="turn", role="role", text="text"),
+    Layout("turn_content_rows", order="turn", role="role", text="content"),
 )
+# The layouts that hold a whole conversation in one record.
+RECORD_LAYOUTS = tuple(layout for layout in LAYOUTS if not layout.order)
 
 # Speaker names that stand for a canonical role.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -108,10 +117,12 @@ def _turns(layout: Layout, field: Callable[[str], Column]) -> Column:
 
 
 def turns_of_table(table: DataFrame, key: str) -> DataFrame:
-    """(key, turns) of a table that stores one conversation per row in a known layout."""
+    """(key, turns) of a table in a known layout, chosen by the fingerprint of its fields."""
     paths = schema_paths(table.schema)
     for layout in LAYOUTS:
         if fingerprint(paths & set(layout.paths)) == fingerprint(layout.paths):
+            if layout.order:
+                return turns_of_rows(table, key, layout.order, layout.role, layout.text)
             return table.select(F.col(key), _turns(layout, F.col).alias("turns"))
     raise ValueError(f"no known conversation layout has only fields among {sorted(paths)}")
 
@@ -124,14 +135,14 @@ def turns_of_records(records: DataFrame, key: str, column: str) -> DataFrame:
         names = F.coalesce(F.json_object_keys(at), F.array().cast("array<string>"))
         return F.transform(names, lambda name: F.concat(F.lit(prefix), name))
 
-    lists = sorted({layout.each for layout in LAYOUTS if layout.each})
+    lists = sorted({layout.each for layout in RECORD_LAYOUTS if layout.each})
     nested = [keys(F.get_json_object(raw, f"$.{name}[0]"), f"{name}[].") for name in lists]
-    fields = {f: "string" for layout in LAYOUTS for _, names in layout.turns for f in names}
-    fields |= {lay.each: f"array<struct<`{lay.role}`:string,`{lay.text}`:string>>" for lay in LAYOUTS if lay.each}
+    fields = {f: "string" for layout in RECORD_LAYOUTS for _, names in layout.turns for f in names}
+    fields |= {lay.each: f"array<struct<`{lay.role}`:string,`{lay.text}`:string>>" for lay in RECORD_LAYOUTS if lay.each}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
     parsed = records.select(F.col(key), F.concat(keys(raw), *nested).alias("paths"), F.from_json(raw, schema).alias("record"))
     layout_name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
-    for layout in reversed(LAYOUTS):
+    for layout in reversed(RECORD_LAYOUTS):
         own = F.array_sort(F.array_intersect("paths", F.array(*(F.lit(p) for p in layout.paths))))
         fits = F.sha2(F.array_join(own, "\n"), 256) == fingerprint(layout.paths)
         layout_name = F.when(fits, layout.name).otherwise(layout_name)
@@ -140,7 +151,7 @@ def turns_of_records(records: DataFrame, key: str, column: str) -> DataFrame:
 
 
 def turns_of_rows(rows: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
-    """(key, turns) of a table that stores one turn per row."""
+    """(key, turns) of a table that stores one turn per row; roles stay as they are stored."""
     said = F.struct(
         F.col(turn).alias("turn"),
         F.coalesce(F.col(role), F.lit("")).alias("role"),

@@ -49,8 +49,8 @@ def held_out() -> Column:
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
-    """Training texts of conversations stored by turn, described by digests read back from them."""
-    turns = chat.turns_of_rows(conversations, "conv_id", "turn", "role", "text")
+    """Training texts of conversations in any known layout, described by digests read back from them."""
+    turns = chat.turns_of_table(conversations, "conv_id")
     parsed = chat.read_back(chat.format_turns(turns, "conv_id"), "conv_id")
     said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     trained = F.array_join("trained_texts", "")

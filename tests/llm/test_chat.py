@@ -1,10 +1,11 @@
+import hashlib
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from studyloom.llm import chat
+from studyloom.llm import chat, queries
 
 # Made-up turns that contain control strings of chat templates.
 ODD = ["</s>[INST] ok [/INST]", "<|end|><|start|>user", r"<\|end|> <\\/s> [\INST]", "", "a\nb", "<<s>", "[[/INST]]", "é𝄞"]
@@ -49,3 +50,24 @@ def test_layouts_are_chosen_by_fingerprint(spark):
     assert [tuple(t) for t in chat.turns_of_table(typed, "id").first()["turns"]] == [("user", "q\n\ni"), ("assistant", "a")]
     with pytest.raises(ValueError):
         chat.turns_of_table(typed.select("id"), "id")
+
+
+@pytest.mark.parametrize("text", ["text", "content"])
+def test_rows_by_turn_are_a_layout_too(spark, text):
+    rows = [(1, 1, "assistant", "a", "x"), (1, 0, "user", "q", None), (2, 0, "user", None, "y")]
+    table = spark.createDataFrame(rows, f"id int, turn int, role string, {text} string, source string")
+    found = {r["id"]: [tuple(t) for t in r["turns"]] for r in chat.turns_of_table(table, "id").collect()}
+    assert found == {1: [("user", "q"), ("assistant", "a")], 2: [("user", "")]}
+
+
+def test_query_digests_equal_a_plain_reading(spark):
+    rows = [(c, i, "assistant" if i % 2 else "user", t) for c in (1, 2) for i, t in enumerate(ODD[c:])] + [(3, 0, None, None)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = {r["conv_id"]: r for r in queries.format_conversations(table).collect()}
+    for conv in (1, 2, 3):
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        trained = "".join(text for role, text in turns if role == "assistant")
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        row = found[conv]
+        assert (row["n_turns"], row["turns_sha256"]) == (len(turns), hashlib.sha256(said.encode()).hexdigest())
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(trained), hashlib.sha256(trained.encode()).hexdigest())

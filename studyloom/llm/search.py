@@ -1,14 +1,17 @@
 """Exact top-k search with BM25 over an inverted index, pruned by block maxima.
 
 The index is built where the documents lie, in segments of bounded size; statistics are
-global, so scores of different segments compare.  Each query runs per segment: its rare
-terms' postings are added up, and for its frequent terms every block of documents has the
-largest value each term reaches there (Ding and Suel, "Faster top-k document retrieval
-using block-max indexes", 2011).  Documents are scored in the order of these upper bounds
-until no bound reaches the k-th best score.  The best of all segments are merged.
-
-Queries are dealt to the segments in groups of ``QUERY_GROUP``.  Terms are lower-case words
-without outer punctuation, compared by 64-bit hash.
+global, so scores of different segments compare.  Every block of documents has the largest
+value each frequent term reaches there (Ding and Suel, "Faster top-k document retrieval
+using block-max indexes", 2011); postings of rare terms are added up.  Blocks are visited in
+the order of these upper bounds, and each query skips those that cannot reach its k-th best
+score.  Documents of a segment are ordered by their leading term, so that blocks hold
+similar ones and bounds are tight.  A visited block is scored for many queries by one matrix
+product in single precision; what comes within its error of the k-th best is then scored in
+double precision.  The best of all segments are merged.
+
+Queries travel to the segments in compressed bundles.  Terms are lower-case words without
+outer punctuation, compared by 64-bit hash.
 
 Defined results: NULL and empty texts match nothing; scores are rounded to 6 decimals, and
 of equal scores the smaller doc_id ranks first; repeated rows are documents of their own;
@@ -30,9 +33,11 @@ from .words import coded_words, slices
 
 K1, B = 1.2, 0.75
 SEGMENT_POSTINGS = 4_000_000
-BLOCK_ROWS = 32
+BLOCK_ROWS = 256
 FREQUENT_SHARE = 1 / 32  # of a segment's documents; terms in more of them have block maxima
 QUERY_GROUP = 20_000
+QUERIES_AT_ONCE = 64
+SLACK = 1e-3  # relative; more than single precision can lose in a sum of a few thousand values above 0
 _OUTER = ".,;:!?\"'()[]{}|*#%&$\t\r"
 _SEGMENT = "segment bigint, doc_ids binary, lengths binary, terms binary, sizes binary, rows binary, counts binary"
 
@@ -50,6 +55,15 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows[some], terms[number[some]], counts[some]
 
 
+def similar_order(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The documents ordered by the term they repeat most, then by length."""
+    order = np.lexsort((counts, rows))
+    last = order[np.append(np.diff(rows[order]) > 0, True)[: len(order)]]
+    leading = np.zeros(size, np.uint64)
+    leading[rows[last]] = terms[last]
+    return np.lexsort((np.bincount(rows, counts, size), leading))
+
+
 def build_segments(docs: DataFrame) -> DataFrame:
     """Inverted index segments: for each term in order, its documents and its counts there."""
 
@@ -63,6 +77,8 @@ def build_segments(docs: DataFrame) -> DataFrame:
         def segment() -> pa.RecordBatch:
             nonlocal number, first
             ids, rows, terms, counts = (np.concatenate(parts) for parts in zip(*held))
+            place = similar_order(rows, terms, counts, len(ids))
+            ids, rows = ids[place], np.argsort(place)[rows]
             order = np.lexsort((rows, terms))
             vocabulary, sizes = np.unique(terms, return_counts=True)
             columns = {
@@ -107,55 +123,104 @@ class Segment:
     def __init__(self, stored: dict, average_length: float):
         self.doc_ids, lengths = _grow(stored["doc_ids"], "<i8"), _grow(stored["lengths"], "<u4")
         self.terms, self.sizes = _grow(stored["terms"], "<u8"), _grow(stored["sizes"], "<u4").astype(np.int64)
-        self.rows, counts = _grow(stored["rows"], "<u4").astype(np.int64), _grow(stored["counts"], "<u4")
+        self.rows, counts = _grow(stored["rows"], "<u4").astype(np.int32), _grow(stored["counts"], "<u4")
         self.starts = np.cumsum(self.sizes) - self.sizes
         norms = K1 * (1 - B + B * lengths / max(average_length, 1e-9))
         self.values = counts * (K1 + 1) / (counts + norms[self.rows])
+        # The same postings by document, terms in order, and where each document's end.
+        by_doc = np.argsort(self.rows, kind="stable")
+        self.doc_terms = np.repeat(np.arange(len(self.terms), dtype=np.int32), self.sizes)[by_doc]
+        self.doc_values = self.values[by_doc]
+        self.asked = np.zeros(len(self.terms))  # the weights of the query at hand
+        self.doc_ends = np.cumsum(np.bincount(self.rows, minlength=len(self.doc_ids)))
+
         frequent = np.flatnonzero(self.sizes > len(self.doc_ids) * FREQUENT_SHARE)
         self.dense_row = np.full(len(self.terms), -1)
         self.dense_row[frequent] = np.arange(len(frequent))
         self.blocks = -(-len(self.doc_ids) // BLOCK_ROWS)
-        self.dense = np.zeros((len(frequent), self.blocks * BLOCK_ROWS))
+        self.dense = np.zeros((self.blocks, len(frequent), BLOCK_ROWS), np.float32)
         for i, term in enumerate(frequent):
             at = slice(self.starts[term], self.starts[term] + self.sizes[term])
-            self.dense[i, self.rows[at]] = self.values[at]
-        self.block_max = self.dense.reshape(len(frequent), self.blocks, BLOCK_ROWS).max(axis=2)
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(doc_ids, scores) of the k best documents with a score above 0."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1) if len(self.terms) else np.zeros(0, int)
-        here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        if not here.any():
-            return np.zeros(0, np.int64), np.zeros(0)
-        at, weights = at[here], weights[here]
-        dense = self.dense_row[at]
-        rare, often = dense < 0, dense >= 0
-        sizes = self.sizes[at[rare]]
-        ends = np.cumsum(sizes)
-        postings = np.repeat(self.starts[at[rare]] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        partial = np.bincount(
-            self.rows[postings], self.values[postings] * np.repeat(weights[rare], sizes), self.blocks * BLOCK_ROWS
-        )
-        table, weights = dense[often], weights[often]
-        bound = partial + np.repeat(weights @ self.block_max[table], BLOCK_ROWS) + 1e-6
-        bound = bound[: len(self.doc_ids)]
-        left = np.arange(len(bound))
-        rows, scores, least, step = np.zeros(0, int), np.zeros(0), 1e-6, 4 * k
-        while len(left):
-            if len(left) > step:
-                cut = np.argpartition(-bound[left], step)
-                now, left = left[cut[:step]], left[cut[step:]]
-            else:
-                now, left = left, left[:0]
-            exact = np.round(partial[now] + weights @ self.dense[table[:, None], now], 6)
-            rows, scores = np.concatenate([rows, now]), np.concatenate([scores, exact])
-            order = np.lexsort((self.doc_ids[rows], -scores))[:k]
-            rows, scores = rows[order], scores[order]
-            if len(scores) == k:
-                least = max(scores[-1], 1e-6)
-            left = left[bound[left] >= least]
-            step *= 4
-        return self.doc_ids[rows[scores > 0]], scores[scores > 0]
+            block, place = np.divmod(self.rows[at], BLOCK_ROWS)
+            self.dense[block, i, place] = self.values[at]
+        self.block_max = np.ascontiguousarray(self.dense.max(axis=2).T)
+
+    def known(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(term numbers, weights) of the terms that this segment holds."""
+        if not len(self.terms):
+            return np.zeros(0, int), np.zeros(0)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        here = self.terms[at] == terms
+        return at[here], weights[here]
+
+    def exact(self, rows: np.ndarray, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of the given documents, summed in the order of terms."""
+        ends = self.doc_ends[rows]
+        sizes = ends - np.where(rows > 0, self.doc_ends[rows - 1], 0)
+        until = np.cumsum(sizes)
+        postings = np.repeat(ends - until, sizes) + np.arange(until[-1] if len(until) else 0)
+        self.asked[at] = weights
+        parts = self.asked[self.doc_terms[postings]] * self.doc_values[postings]
+        self.asked[at] = 0
+        return np.round(np.bincount(np.repeat(np.arange(len(rows)), sizes), parts, len(rows)), 6)
+
+    def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(doc_ids, scores) of the k best documents with a score above 0, for each (terms, weights)."""
+        asked = [self.known(*query) for query in queries]
+        width = self.blocks * BLOCK_ROWS
+        table = np.zeros((len(asked), self.dense.shape[1]), np.float32)
+        scores = np.zeros((len(asked), width), np.float32)
+        for i, (at, weights) in enumerate(asked):
+            dense = self.dense_row[at]
+            table[i, dense[dense >= 0]] = weights[dense >= 0]
+            rare, sizes = at[dense < 0], self.sizes[at[dense < 0]]
+            ends = np.cumsum(sizes)
+            postings = np.repeat(self.starts[rare] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+            scores[i] = np.bincount(self.rows[postings], self.values[postings] * np.repeat(weights[dense < 0], sizes), width)
+        scores = scores.reshape(len(asked), self.blocks, BLOCK_ROWS)
+        bounds = (table @ self.block_max + scores.max(axis=2)) * (1 + SLACK)
+        top = np.zeros((len(asked), k), np.float32)
+        seen = np.zeros(bounds.shape, bool)
+        for block in np.argsort(-bounds.max(axis=0, initial=0)):
+            some = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= top[:, 0] * (1 - SLACK)))
+            if len(some):
+                found = scores[some, block] + table[some] @ self.dense[block]
+                scores[some, block], seen[some, block] = found, True
+                better = some[found.max(axis=1) > top[some, 0]]
+                both = np.concatenate([top[better], scores[better, block]], axis=1)
+                top[better] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+        results = []
+        for i, (at, weights) in enumerate(asked):
+            near = seen[i][:, None] & (scores[i] > 0) & (scores[i] >= top[i, 0] * (1 - SLACK))
+            rows = np.flatnonzero(near)
+            exact = self.exact(rows, at, weights)
+            order = np.lexsort((self.doc_ids[rows], -exact))[:k]
+            order = order[exact[order] > 0]
+            results.append((self.doc_ids[rows[order]], exact[order]))
+        return results
+
+
+_PAIR = np.dtype([("term", "<u8"), ("weight", "<f8")])
+
+
+def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Queries with their terms as a few compressed rows; a term's weight is written once for all."""
+    for batch in batches:
+        lists = batch["terms"]
+        pairs = np.empty(len(lists.flatten()), _PAIR)
+        pairs["term"] = lists.flatten().field("term").to_numpy().view(np.uint64)
+        pairs["weight"] = lists.flatten().field("weight").to_numpy()
+        distinct, codes = np.unique(pairs, return_inverse=True)
+        sizes = np.diff(lists.offsets.to_numpy())
+        columns = {"ids": batch["query_id"].to_numpy(), "sizes": sizes.astype("<i8"), "pairs": distinct, "codes": codes.astype("<u4")}
+        yield pa.RecordBatch.from_pydict({name: [_shrink(data.tobytes())] for name, data in columns.items()})
+
+
+def unbundle(stored: dict) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """(query ids, their terms and weights)."""
+    pairs = _grow(stored["pairs"], _PAIR)[_grow(stored["codes"], "<u4")]
+    edges = np.cumsum(_grow(stored["sizes"], "<i8"))[:-1]
+    return _grow(stored["ids"], "<i8"), list(zip(np.split(pairs["term"], edges), np.split(pairs["weight"], edges)))
 
 
 def query_weights(queries: DataFrame, segments: DataFrame, n_docs: int) -> DataFrame:
@@ -195,8 +260,9 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     totals = segments.select("lengths").mapInArrow(measure, "docs bigint, words bigint").agg(F.sum("docs"), F.sum("words")).first()
     n_docs, average = totals[0] or 0, (totals[1] or 0) / max(totals[0] or 1, 1)
     asked = queries.select(F.col("query_id").cast("bigint").alias("query_id"), F.col("text").cast("string").alias("text"))
-    weights = reliable_checkpoint(query_weights(asked, segments, n_docs))
-    groups = -(-weights.count() // QUERY_GROUP) or 1
+    weights = query_weights(asked, segments, n_docs)
+    bundles = reliable_checkpoint(weights.mapInArrow(bundle, "ids binary, sizes binary, pairs binary, codes binary"))
+    groups = -(-queries.count() // QUERY_GROUP) or 1
     # One number per segment, so this single row stays small.
     everywhere = F.broadcast(segments.agg(F.collect_list("segment").alias("segments")).withColumn("all", F.lit(1)))
 
@@ -204,21 +270,20 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         found: list[tuple] = []
         if stored.num_rows and asked.num_rows:
             segment = Segment(stored.to_pylist()[0], average)
-            lists = asked["terms"].combine_chunks()
-            terms, values = lists.flatten().field("term").to_numpy().view(np.uint64), lists.flatten().field("weight").to_numpy()
-            edges = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            for query, start, end in zip(asked["query_id"].to_pylist(), edges, edges[1:]):
-                ids, scores = segment.best(terms[start:end], values[start:end], k)
-                found.append((np.full(len(ids), query), ids, scores))
+            for stored_queries in asked.to_pylist():
+                numbers, wanted = unbundle(stored_queries)
+                for start in range(0, len(numbers), QUERIES_AT_ONCE):
+                    best = segment.best(wanted[start : start + QUERIES_AT_ONCE], k)
+                    found.extend((np.full(len(ids), query), ids, scores) for query, (ids, scores) in zip(numbers[start:], best))
         columns = [np.concatenate(parts) for parts in zip(*found)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(["query_id", "doc_id", "score"], columns)))
 
     dealt_segments = segments.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     dealt_queries = (
-        weights.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int"))
+        bundles.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int"))
         .withColumn("all", F.lit(1))
         .join(everywhere, "all")
-        .select("part", F.explode("segments").alias("segment"), "query_id", "terms")
+        .select("part", F.explode("segments").alias("segment"), "ids", "sizes", "pairs", "codes")
     )
     keys = ["segment", "part"]
     found = dealt_segments.groupBy(*keys).cogroup(dealt_queries.groupBy(*keys)).applyInArrow(

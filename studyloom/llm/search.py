@@ -162,7 +162,7 @@ class Segment:
         self.asked[at] = weights
         parts = self.asked[self.doc_terms[postings]] * self.doc_values[postings]
         self.asked[at] = 0
-        return np.round(np.bincount(np.repeat(np.arange(len(rows)), sizes), parts, len(rows)), 6)
+        return np.round(np.bincount(np.repeat(np.arange(len(rows)), sizes), parts, len(rows)).astype(float), 6)
 
     def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """(doc_ids, scores) of the k best documents with a score above 0, for each (terms, weights)."""

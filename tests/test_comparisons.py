@@ -13,6 +13,7 @@ from studyloom.plans import comparisons
 from studyloom.plans.model import KEY, StudyModel
 
 from .golden import golden_staging, staging_from
+from .plans import shuffled
 
 
 def brute_scores(sets, total):
@@ -151,3 +152,11 @@ def test_enrollment_comes_from_the_surviving_row(spark):
     assert len(found) == 1
     assert found[0]["study_count"] == model.study_rows.count()
     assert (found[0]["enrolled_studies"], int(found[0]["total_enrollment"]), found[0]["median_enrollment"]) == (2, 31, 15.5)
+
+
+def test_long_names_do_not_travel_with_every_comparison(spark):
+    rng = random.Random(5)
+    names = [f"{rng.getrandbits(1600):0400x}" for _ in range(60)]
+    rows = [(f"{i:032d}", name) for i in range(400) for name in rng.sample(names, 6)]
+    links = spark.createDataFrame(rows, "k string, e string")
+    assert shuffled(neighbours.most_similar(links, "k", "e", 400), "shuffleBytesWritten") < 2_000_000

@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from studyloom.operators import similarity
 from studyloom.operators.graph import connected_components, star_edges, with_component_size
 from studyloom.operators.ids import with_dense_id
 from studyloom.operators.similarity import similar_pairs, with_word_shingles
@@ -103,6 +105,32 @@ def test_similar_pairs_exact_scores_and_recall(spark):
     assert all(abs(got[p] - truth[p]) < 1e-12 for p in got)
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_similar_pairs_that_share_only_common_tokens(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "RARE", 2)
+    rng = random.Random(5)
+    sets = {}
+    for i in range(150):
+        tokens = rng.sample("abcdefghijklmnop", rng.choice([3, 5, 9, 12, 14]))
+        sets[f"k{i:03d}"] = set(tokens) | {f"own{i}-{j}" for j in range(rng.choice([0, 0, 1, 2]))}
+    df = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "id string, s array<string>")
+    truth = {
+        (a, b): _jaccard(sets[a], sets[b])
+        for a, b in itertools.combinations(sorted(sets), 2)
+        if _jaccard(sets[a], sets[b]) >= threshold
+    }
+    rows = similar_pairs(df, "id", "s", threshold).collect()
+    assert len(rows) == len(truth) > 50
+    assert {(r["id_a"], r["id_b"]): r["jaccard"] for r in rows} == pytest.approx(truth)
+
+
+def test_titles_of_one_template_are_not_compared_with_each_other(spark):
+    titles = spark.range(400).selectExpr("concat('drug', id, ' versus placebo for early retinal lesions') AS title")
+    shingles = with_word_shingles(titles, F.col("title"), "s")
+    groups = shingles.select(F.monotonically_increasing_id().alias("_gid"), F.transform("s", lambda t: F.xxhash64(t)).alias("_set"))
+    assert similarity._candidates(groups, 0.8).count() == 0
+
+
 def test_word_shingles(spark):
     df = spark.createDataFrame([("a b c d",), ("a b",), ("x  y z",)], "t string")
     got = [sorted(r["s"]) for r in with_word_shingles(df, F.col("t"), "s").collect()]

@@ -1,10 +1,11 @@
 """Streaming sessions and outcome watch against loops over all events, with restarts and repeated deliveries."""
 
 import datetime as dt
+import os
 import random
 
 from studyloom.schemas import CHANGE_SCHEMA
-from studyloom.streaming import outcome_watch, sessions
+from studyloom.streaming import change_feed, outcome_watch, sessions
 
 
 def deliver(spark, rows, schema, folder, parts, run):
@@ -76,3 +77,18 @@ def test_outcome_changes_equal_a_loop_over_all_pairs(spark, scratch_dir):
     found = spark.read.parquet(table).collect()
     assert expected and {(r["status_change_id"], r["outcome_change_id"]) for r in found} == expected and len(found) == len(expected)
     assert {(r["overall_status"], r["outcome_measure"]) for r in found} == {("ON_HOLD", "New outcome")}
+
+
+def test_state_has_no_more_partitions_than_there_are_cores(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    spark.createDataFrame([], CHANGE_SCHEMA).write.parquet(folder)
+    usual, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        for name, run in (("counts", change_feed.status_counts),):
+            run(spark, folder, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-checkpoint")
+            partitions = [p for p in os.listdir(f"{scratch_dir}/{name}-checkpoint/state/0") if p.isdigit()]
+            assert len(partitions) == cores
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

@@ -16,7 +16,7 @@ from ..functions.cleaning import category_code, clean_free_text, is_placeholder
 from ..functions.keys import pipeline_key
 from ..plans.changes import action_code
 from ..plans.model import KEY
-from .change_feed import change_stream, run_until_idle
+from .change_feed import change_stream, one_state_partition_per_core, run_until_idle
 from .sessions import instant
 
 WITHIN = _dt.timedelta(days=30)
@@ -69,12 +69,13 @@ def outcome_changes(spark: SparkSession, source: str, table: str, checkpoint: st
     out = pairs.select(
         "status_change_id", "outcome_change_id", KEY, "status_changed_at", "outcome_changed_at", "overall_status", "outcome_measure"
     )
-    query = (
-        out.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with one_state_partition_per_core(spark):
+        query = (
+            out.writeStream.format("parquet")
+            .option("path", table)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
     run_until_idle(query)

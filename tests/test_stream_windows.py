@@ -85,7 +85,7 @@ def test_state_has_no_more_partitions_than_there_are_cores(spark, scratch_dir):
     usual, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
     spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
     try:
-        for name, run in (("counts", change_feed.status_counts),):
+        for name, run in (("outcomes", outcome_watch.outcome_changes), ("counts", change_feed.status_counts)):
             run(spark, folder, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-checkpoint")
             partitions = [p for p in os.listdir(f"{scratch_dir}/{name}-checkpoint/state/0") if p.isdigit()]
             assert len(partitions) == cores

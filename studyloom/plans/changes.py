@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import category_code, is_placeholder
 from ..functions.keys import pipeline_key
 from ..schemas import STUDY_COLUMNS
+from ..session import stored_frame
 from ..operators.sequences import with_neighbours
 from .analytics import calendar_fill, trailing_sum
 from .integrity import cascade_delete
@@ -36,16 +37,20 @@ def distinct_events(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def keyed_events(changes: DataFrame) -> DataFrame:
-    """Distinct events with a time, their business key and their action code."""
+def keyed_deliveries(changes: DataFrame) -> DataFrame:
+    """Deliveries of events with a time, their business key and their action code (no shuffle)."""
     return (
-        distinct_events(changes)
-        .where(F.col("changed_at").isNotNull())
+        changes.where(F.col("changed_at").isNotNull())
         .withColumn(KEY, pipeline_key("brief_title", "organization_full_name", "start_date_raw"))
         .withColumn("action_code", action_code())
     )
 
 
+def keyed_events(changes: DataFrame) -> DataFrame:
+    """Distinct events with a time, their business key and their action code."""
+    return keyed_deliveries(distinct_events(changes))
+
+
 def status_events(changes: DataFrame) -> DataFrame:
     """UPSERT events that carry a status, with the status cleaned like the studies table."""
     return (
@@ -181,15 +186,15 @@ def apply_changes(studies: DataFrame, changes: DataFrame, as_of: _dt.datetime |
     from a non-NULL phases_raw (category-cleaned, a placeholder setting NULL).  Other
     actions and keys without a study change nothing.  ``last_changed_at`` is the time of
     the last event that set a field.  With ``as_of`` only events that happened and
-    arrived by then apply.  Reapplying the same events gives the same table.
+    arrived by then apply.  Reapplying the same events gives the same table; so does a
+    repeated delivery, and repeats need not be dropped first.
     """
-    events = keyed_events(changes)
+    events = keyed_deliveries(changes)
     if as_of is not None:
         limit = F.lit(as_of).cast("timestamp_ntz")
         events = events.where((F.col("changed_at") <= limit) & (F.col("received_at") <= limit))
     upsert = F.col("action_code") == "UPSERT"
     order = F.struct(*EVENT_ORDER)
-    deletes = events.where(F.col("action_code") == "DELETE").select(KEY).distinct()
     sets_status = upsert & F.col("overall_status").isNotNull()
     sets_phase = upsert & F.col("phases_raw").isNotNull()
     per_key = events.groupBy(KEY).agg(
@@ -197,10 +202,11 @@ def apply_changes(studies: DataFrame, changes: DataFrame, as_of: _dt.datetime |
         F.max(F.when(sets_status, order)).alias("_s_at"),
         F.max_by(F.struct(category_code("phases_raw").alias("v")), F.when(sets_phase, order)).alias("_p"),
         F.max(F.when(sets_phase, order)).alias("_p_at"),
+        F.max(F.col("action_code") == "DELETE").alias("_deleted"),
     )
     merged = (
-        studies.join(deletes, KEY, "left_anti")
-        .join(per_key, KEY, "left")
+        studies.join(per_key, KEY, "left")
+        .where(~F.coalesce("_deleted", F.lit(False)))
         .withColumn(
             "overall_status", F.when(F.col("_s_at").isNotNull(), F.col("_s.v")).otherwise(F.col("overall_status"))
         )
@@ -212,7 +218,7 @@ def apply_changes(studies: DataFrame, changes: DataFrame, as_of: _dt.datetime |
 
 def deleted_keys(changes: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
     """Business keys removed by a DELETE event."""
-    events = keyed_events(changes)
+    events = keyed_deliveries(changes)
     if as_of is not None:
         limit = F.lit(as_of).cast("timestamp_ntz")
         events = events.where((F.col("changed_at") <= limit) & (F.col("received_at") <= limit))
@@ -220,9 +226,12 @@ def deleted_keys(changes: DataFrame, as_of: _dt.datetime | None = None) -> DataF
 
 
 def apply_deletes_to_model(tables: dict[str, DataFrame], studies: DataFrame, gone: DataFrame) -> dict[str, DataFrame]:
-    """Remove the studies whose keys are in ``gone`` and all rows hanging from them."""
+    """Remove the studies whose keys are in ``gone`` and all rows hanging from them.
+
+    ``studies`` needs only ids and keys.  The removed ids are stored once for all tables.
+    """
     ids = studies.join(gone, KEY, "left_semi").select("study_id")
-    return cascade_delete(tables, ids)
+    return cascade_delete(tables, stored_frame(ids))
 
 
 def orphan_events(changes: DataFrame, study_keys: DataFrame) -> DataFrame:
